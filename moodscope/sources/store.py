@@ -102,6 +102,34 @@ def append_atomically(
     return commit_id
 
 
+def append_commits_in_order(df: DataFrame, table: str, commit_col: str = COMMIT_COLUMN) -> list[str]:
+    """Append several commits computed by one job, publishing them in order.
+
+    ``df`` carries the commit id of every row in ``commit_col``. One
+    distributed write stages all of them; then each commit folder is
+    published with its own rename, in ascending id order, so every commit is
+    all-or-nothing and a reader (or a restarted job) sees a prefix of them.
+    """
+    spark = df.sparkSession
+    staging = f"{table.rstrip('/')}/_staging-{uuid.uuid4().hex}"
+    published: list[str] = []
+    try:
+        df.withColumnRenamed(commit_col, COMMIT_COLUMN).write.mode("errorifexists").partitionBy(
+            COMMIT_COLUMN
+        ).parquet(staging)
+        prefix = f"{COMMIT_COLUMN}="
+        ids = sorted(n[len(prefix):] for n in _list_children(spark, staging) if n.startswith(prefix))
+        for cid in ids:
+            final = f"{table.rstrip('/')}/{COMMIT_COLUMN}={cid}"
+            if path_exists(spark, final):
+                continue
+            _publish(spark, f"{staging}/{COMMIT_COLUMN}={cid}", final)
+            published.append(cid)
+    finally:
+        _remove_own(spark, staging)
+    return published
+
+
 def committed_ids(spark: SparkSession, table: str) -> list[str]:
     prefix = f"{COMMIT_COLUMN}="
     return sorted(n[len(prefix):] for n in _list_children(spark, table) if n.startswith(prefix))
