@@ -163,6 +163,26 @@ def read_latest_version(spark: SparkSession, table: str, schema: T.StructType) -
     return spark.read.schema(schema).parquet(f"{table.rstrip('/')}/{VERSION_COLUMN}={v:08d}")
 
 
+def write_version(df: DataFrame, table: str, version: int) -> bool:
+    """Publish ``df`` as a given version; False (nothing written) if it exists.
+
+    Used by streams whose batch id names the version, so a replayed batch
+    leaves the published version untouched.
+    """
+    spark = df.sparkSession
+    final = f"{table.rstrip('/')}/{VERSION_COLUMN}={int(version):08d}"
+    if path_exists(spark, final):
+        return False
+    staging = f"{table.rstrip('/')}/_staging-{uuid.uuid4().hex}"
+    try:
+        df.write.mode("errorifexists").parquet(staging)
+        _publish(spark, staging, final)
+    except Exception:
+        _remove_own(spark, staging)
+        raise
+    return True
+
+
 def write_new_version(df: DataFrame, table: str) -> int:
     """Publish ``df`` as the next version of a versioned table."""
     spark = df.sparkSession
