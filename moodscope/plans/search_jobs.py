@@ -287,17 +287,39 @@ def json_report_job(spark, tables_dir):
     return json_report(_std_totals(spark, tables_dir))
 
 
-def sentiment_search_job(spark, tables_dir):
-    """The whole search job: stores its report and counts its query.
+def _run_standard_search(spark, tables_dir) -> tuple[str, DataFrame]:
+    """The standard search through the command-line entry point, in search mode.
 
-    Results and counters live in a fresh folder of the shared checkpoint
-    location, seeded from the given tables, so every call is a clean run.
+    Results and counters live in a fresh store folder of the shared checkpoint
+    location, seeded from the given counters, so every call is a clean run.
     """
+    from moodscope.plans import app
+    from moodscope.sources.tables import table_path
+
     ensure_utc(spark)
-    root = work_dir(spark, "search")
-    results, counts = f"{root}/search_results", f"{root}/search_counts"
-    write_new_version(read_named(spark, tables_dir, "search_counts"), counts)
-    return S.run_search(spark, _posts(spark, tables_dir), _STD, results, counts)
+    store = work_dir(spark, "search")
+    seed_append_table(spark.createDataFrame([], SEARCH_RESULTS_SCHEMA), f"{store}/search_results")
+    write_new_version(read_named(spark, tables_dir, "search_counts"), f"{store}/search_counts")
+    series = app.run(
+        spark,
+        app.SEARCH,
+        store,
+        table_path(tables_dir, "posts"),
+        job_id=_STD.job_id,
+        search_query=_STD.search_query,
+        language=_STD.language,
+        start_timestamp=_STD.start_timestamp,
+        stop_timestamp=_STD.stop_timestamp,
+        window_size=_STD.window_size,
+        job_tag=_STD.job_tag,
+    )
+    return store, series
+
+
+def sentiment_search_job(spark, tables_dir):
+    """The whole search job: window rows plus the global row; stores its
+    report and counts its query on the way."""
+    return _run_standard_search(spark, tables_dir)[1]
 
 
 SENTIMENT_SEARCH_SQL = f"""
@@ -307,14 +329,9 @@ SELECT NULL::BIGINT AS window_end, {sql_metrics()} FROM ({_GLOBAL_TOTALS_INNER})
 
 
 def save_search_result_job(spark, tables_dir):
-    """Runs the standard search and returns the row it appended."""
-    ensure_utc(spark)
-    root = work_dir(spark, "search")
-    results, counts = f"{root}/search_results", f"{root}/search_counts"
-    seed_append_table(spark.createDataFrame([], SEARCH_RESULTS_SCHEMA), results)
-    write_new_version(read_named(spark, tables_dir, "search_counts"), counts)
-    S.run_search(spark, _posts(spark, tables_dir), _STD, results, counts)
-    return read_append_table(spark, results, SEARCH_RESULTS_SCHEMA)
+    """Runs the standard search and returns the stored results table."""
+    store, _ = _run_standard_search(spark, tables_dir)
+    return read_append_table(spark, f"{store}/search_results", SEARCH_RESULTS_SCHEMA)
 
 
 def update_search_counts_job(spark, tables_dir):

@@ -251,11 +251,32 @@ GROUP BY term, window_end"""
 # ---------------------------------------------------------------- runs that write
 
 
+def _run_standard_watch(spark, tables_dir) -> tuple[str, DataFrame]:
+    """One standard run through the command-line entry point, in watch mode,
+    against a store seeded with a copy of the given results."""
+    from moodscope.plans import app
+    from moodscope.sources.tables import table_path
+
+    ensure_utc(spark)
+    store = work_dir(spark, "watch")
+    (given,) = _read(spark, tables_dir, "term_results")
+    seed_append_table(given, f"{store}/term_results")
+    rows = app.run(
+        spark,
+        app.WATCH,
+        store,
+        table_path(tables_dir, "posts"),
+        terms=table_path(tables_dir, "watch_terms"),
+        language=LANGUAGE,
+        start_timestamp=DEFAULT_START,
+        now=NOW,
+    )
+    return store, rows
+
+
 def track_terms_job(spark, tables_dir):
-    """One standard run appended to a copy of the given results."""
-    posts, watch = _read(spark, tables_dir, "posts", "watch_terms")
-    table = _seeded_results(spark, tables_dir)
-    return W.track_terms(spark, posts, TM.load_terms(watch), table, LANGUAGE, DEFAULT_START, NOW)
+    """One standard run; returns the rows it appended to the results."""
+    return _run_standard_watch(spark, tables_dir)[1]
 
 
 TRACK_TERMS_SQL = _track_sql()
@@ -263,10 +284,8 @@ TRACK_TERMS_SQL = _track_sql()
 
 def save_term_results_job(spark, tables_dir):
     """The results table after the standard run: earlier rows plus the run's rows."""
-    posts, watch = _read(spark, tables_dir, "posts", "watch_terms")
-    table = _seeded_results(spark, tables_dir)
-    W.track_terms(spark, posts, TM.load_terms(watch), table, LANGUAGE, DEFAULT_START, NOW)
-    return read_append_table(spark, table, TERM_RESULTS_SCHEMA)
+    store, _ = _run_standard_watch(spark, tables_dir)
+    return read_append_table(spark, f"{store}/term_results", TERM_RESULTS_SCHEMA)
 
 
 SAVE_TERM_RESULTS_SQL = f"""
