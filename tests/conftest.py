@@ -18,8 +18,15 @@ TABLES = ["posts", "watch_terms", "search_requests", "author_weights", "term_res
 
 
 def data_dir(scale: str = "sf0.01") -> str:
+    """A table folder under TEST_DATA_DIR: sf0.001, sf0.01, sf0.1, or the odd-rows copy.
+
+    The odd-rows copy sits beside the TEST_DATA_DIR folder when it is not inside it.
+    """
     root = os.environ["TEST_DATA_DIR"]
-    return os.path.join(root, scale)
+    path = os.path.join(root, scale)
+    if not os.path.isdir(path) and scale == "odd":
+        path = os.path.join(os.path.dirname(root.rstrip("/")), "odd")
+    return path
 
 
 @pytest.fixture(scope="session")
