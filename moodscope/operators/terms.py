@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from moodscope.functions.metrics import polarity
 from moodscope.functions.text import normalize_text_col
-from moodscope.sources.tables import POST_COLUMNS
+from moodscope.sources.tables import POST_COLUMNS, spread_small_input
 
 TAG_COLUMNS = ["post_id", "crawled_at", "nick", "post_timestamp", "sentiment", "language"]
 
@@ -71,7 +71,7 @@ def tag_terms(posts: DataFrame, terms: DataFrame, keep: list[str] | None = None)
     lengths = term_lengths(terms)
     tokens = F.split(normalize_text_col("content"), " ")
     grams = (
-        posts.where(F.col("content").isNotNull())
+        spread_small_input(posts.where(F.col("content").isNotNull()))
         .select(*keep, tokens.alias("tokens"))
         .select(*keep, F.explode(ngrams_col(F.col("tokens"), lengths)).alias("term"))
     )

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from moodscope.functions.metrics import METRIC_COLUMNS, count_totals, metric_columns
 from moodscope.functions.timecols import window_end_col
 from moodscope.operators.filters import complete_posts, filter_language, filter_time_range, search_posts
+from moodscope.sources.tables import spread_small_input
 
 
 def check_window_size(size: int) -> int:
@@ -47,7 +48,7 @@ def search_rows(
     rows = complete_posts(posts)
     rows = filter_language(rows, language)
     rows = filter_time_range(rows, start, stop)
-    return search_posts(rows, query, cleaned)
+    return search_posts(spread_small_input(rows), query, cleaned)
 
 
 def window_totals(rows: DataFrame, start: int, size: int) -> DataFrame:

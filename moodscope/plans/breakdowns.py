@@ -13,11 +13,12 @@ from moodscope.functions.metrics import count_totals, metric_columns
 from moodscope.functions.timecols import window_end_col
 from moodscope.operators.filters import complete_posts, filter_time_range, search_posts
 from moodscope.operators.windows import check_window_size
+from moodscope.sources.tables import spread_small_input
 
 
 def search_by_language(posts: DataFrame, query: str | None, start: int, stop: int) -> DataFrame:
     """Overall metrics of a query's matching posts for every language label."""
-    rows = search_posts(filter_time_range(complete_posts(posts), start, stop), query)
+    rows = search_posts(spread_small_input(filter_time_range(complete_posts(posts), start, stop)), query)
     return rows.groupBy("language").agg(*count_totals()).select("language", *metric_columns())
 
 

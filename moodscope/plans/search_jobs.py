@@ -29,7 +29,7 @@ from moodscope.plans.sqltext import (
 )
 from moodscope.session import ensure_utc, work_dir
 from moodscope.sources.store import read_append_table, read_latest_version, seed_append_table, write_new_version
-from moodscope.sources.tables import POST_COLUMNS, SEARCH_COUNTS_SCHEMA, SEARCH_RESULTS_SCHEMA, read_named
+from moodscope.sources.tables import POST_COLUMNS, SEARCH_COUNTS_SCHEMA, SEARCH_RESULTS_SCHEMA, read_named, spread_small_input
 
 SPAN_START = 1704067200000  # 2024-01-01T00:00:00Z
 SPAN_STOP = 1719791999999  # 2024-06-30T23:59:59.999Z
@@ -162,7 +162,7 @@ SELECT {_POSTS_SQL} FROM (
 
 def _content_job(fn):
     def job(spark, tables_dir):
-        return fn(_posts(spark, tables_dir).select("post_id", "crawled_at", "content"), "content")
+        return fn(spread_small_input(_posts(spark, tables_dir).select("post_id", "crawled_at", "content")), "content")
 
     job.__doc__ = f"posts.content through {fn.__name__}."
     return job

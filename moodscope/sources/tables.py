@@ -131,3 +131,21 @@ def table_path(tables_dir: str, name: str) -> str:
 def read_named(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one of the known tables from a folder of ``<name>.parquet`` tables."""
     return read_table(spark, table_path(tables_dir, name), SCHEMAS[name])
+
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread a small input over the cluster before CPU-heavy text work.
+
+    A big table arrives as many file splits and is left as it is. A small
+    table stored as one file (one Parquet row group) would otherwise be
+    cleaned and matched by a single task; when the scan yields fewer
+    partitions than the cluster has cores, the rows are dealt round-robin
+    over that many partitions first. Call it after the cheap filters, so
+    only surviving rows move.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
