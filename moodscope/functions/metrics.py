@@ -79,3 +79,21 @@ def count_totals(sentiment: Column | str = "sentiment") -> list[Column]:
         F.count(F.when(s > 0, True)).alias("pos_matches"),
         F.count(F.when(s < 0, True)).alias("neg_matches"),
     ]
+
+
+def flagged_totals(flag: Column | str, sentiment: Column | str = "sentiment") -> list[Column]:
+    """:func:`count_totals` over only the rows where ``flag`` is true.
+
+    Lets a grouped aggregate do the row selection itself, so an expensive
+    per-row test runs where the aggregate's input is computed instead of in
+    a filter the optimizer may move elsewhere; groups with no flagged row
+    come out with ``matches`` 0.
+    """
+    f = _c(flag)
+    s = _c(sentiment)
+    return [
+        F.coalesce(F.sum(F.when(f, s.cast("long"))), F.lit(0)).alias("sentiment_sum"),
+        F.count(F.when(f, True)).alias("matches"),
+        F.count(F.when(f & (s > 0), True)).alias("pos_matches"),
+        F.count(F.when(f & (s < 0), True)).alias("neg_matches"),
+    ]

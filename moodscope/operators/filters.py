@@ -68,6 +68,32 @@ def check_pattern(spark, cleaned: str) -> str:
     return pattern
 
 
+def prepare_query(spark, query: str | None) -> tuple[str, str]:
+    """(cleaned query, search pattern) of a raw query, or InvalidPatternError.
+
+    One tiny job cleans the query with the same expression as the posts and
+    compiles the pattern with the JVM regex engine that ``rlike`` uses.
+    """
+    from moodscope.functions.text import pattern_is_valid_col, search_pattern_col
+
+    cleaned_col = normalize_query_col(F.lit(query if query is not None else "."))
+    row = spark.range(1).select(
+        cleaned_col.alias("q"), pattern_is_valid_col(search_pattern_col(cleaned_col)).alias("ok")
+    ).first()
+    cleaned = row["q"]
+    pattern = search_pattern(cleaned)
+    if not row["ok"]:
+        raise InvalidPatternError(f"invalid search pattern: {pattern!r} (cleaned query {cleaned!r})")
+    return cleaned, pattern
+
+
+def query_pattern(spark, query: str | None, cleaned: str | None = None) -> tuple[str, str]:
+    """Like :func:`prepare_query`, reusing an already cleaned query when given."""
+    if cleaned is None:
+        return prepare_query(spark, query)
+    return cleaned, check_pattern(spark, cleaned)
+
+
 def search_posts(posts: DataFrame, query: str | None, cleaned: str | None = None) -> DataFrame:
     """Rows whose cleaned content matches the cleaned query as a regex.
 
@@ -76,10 +102,7 @@ def search_posts(posts: DataFrame, query: str | None, cleaned: str | None = None
     search is by substring. An empty cleaned query keeps every row with
     content. An invalid pattern raises before any job runs.
     """
-    spark = posts.sparkSession
-    if cleaned is None:
-        cleaned = clean_query(spark, query if query is not None else ".")
-    pattern = check_pattern(spark, cleaned)
+    _, pattern = query_pattern(posts.sparkSession, query, cleaned)
     return posts.where(
         F.col("content").isNotNull() & normalize_text_col("content").rlike(pattern)
     )

@@ -12,9 +12,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodscope.functions.metrics import METRIC_COLUMNS, count_totals, metric_columns
+from moodscope.functions.metrics import METRIC_COLUMNS, count_totals, flagged_totals, metric_columns
+from moodscope.functions.text import normalize_text_col
 from moodscope.functions.timecols import window_end_col
-from moodscope.operators.filters import complete_posts, filter_language, filter_time_range, search_posts
+from moodscope.operators.filters import (
+    complete_posts,
+    filter_language,
+    filter_time_range,
+    query_pattern,
+    search_posts,
+)
 from moodscope.sources.tables import spread_small_input
 
 
@@ -118,7 +125,32 @@ def window_totals_report(totals: DataFrame) -> DataFrame:
 
 
 def search_window_totals(
-    posts: DataFrame, query: str | None, language: str, start: int, stop: int, size: int
+    posts: DataFrame,
+    query: str | None,
+    language: str,
+    start: int,
+    stop: int,
+    size: int,
+    cleaned: str | None = None,
 ) -> DataFrame:
+    """Window totals of a search in one pass, the regex inside the aggregate.
+
+    The cheap predicates go into the scan; the text is cleaned and matched
+    as an input column of the partial aggregate, which runs after any
+    spreading of a small input, and windows without a match are dropped
+    once aggregated. Equal to ``window_totals(search_rows(...))``.
+    """
     size = check_window_size(size)
-    return window_totals(search_rows(posts, query, language, start, stop), start, size)
+    _, pattern = query_pattern(posts.sparkSession, query, cleaned)
+    rows = spread_small_input(filter_time_range(filter_language(complete_posts(posts), language), start, stop))
+    matched = normalize_text_col("content").rlike(pattern)
+    return (
+        rows.select(
+            window_end_col("post_timestamp", int(start), size).alias("window_end"),
+            "sentiment",
+            matched.alias("_matched"),
+        )
+        .groupBy("window_end")
+        .agg(*flagged_totals("_matched"))
+        .where(F.col("matches") > 0)
+    )

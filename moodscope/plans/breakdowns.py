@@ -9,17 +9,29 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from moodscope.functions.metrics import count_totals, metric_columns
+from pyspark.sql import functions as F
+
+from moodscope.functions.metrics import count_totals, flagged_totals, metric_columns
+from moodscope.functions.text import normalize_text_col
 from moodscope.functions.timecols import window_end_col
-from moodscope.operators.filters import complete_posts, filter_time_range, search_posts
+from moodscope.operators.filters import complete_posts, filter_time_range, prepare_query
 from moodscope.operators.windows import check_window_size
 from moodscope.sources.tables import spread_small_input
 
 
 def search_by_language(posts: DataFrame, query: str | None, start: int, stop: int) -> DataFrame:
     """Overall metrics of a query's matching posts for every language label."""
-    rows = search_posts(spread_small_input(filter_time_range(complete_posts(posts), start, stop)), query)
-    return rows.groupBy("language").agg(*count_totals()).select("language", *metric_columns())
+    spark = posts.sparkSession
+    _, pattern = prepare_query(spark, query)
+    rows = spread_small_input(filter_time_range(complete_posts(posts), start, stop))
+    matched = normalize_text_col("content").rlike(pattern)
+    return (
+        rows.select("language", "sentiment", matched.alias("_matched"))
+        .groupBy("language")
+        .agg(*flagged_totals("_matched"))
+        .where(F.col("matches") > 0)
+        .select("language", *metric_columns())
+    )
 
 
 def language_day_sentiment(posts: DataFrame, start: int, stop: int, size: int) -> DataFrame:

@@ -13,15 +13,13 @@ from pyspark.sql import functions as F
 
 from moodscope.functions.metrics import METRIC_COLUMNS
 from moodscope.functions.text import normalize_query_col
-from moodscope.operators.filters import check_pattern, clean_query
+from moodscope.operators.filters import prepare_query
 from moodscope.operators.report import json_report
 from moodscope.operators.windows import (
     check_window_size,
     global_metrics,
-    search_rows,
-    search_series,
+    search_window_totals,
     window_metrics,
-    window_totals,
 )
 from moodscope.plans.options import DEFAULT_TAG, SearchOptions
 from moodscope.sources.store import append_atomically, read_latest_version, write_new_version
@@ -29,16 +27,31 @@ from moodscope.sources.tables import SEARCH_COUNTS_SCHEMA, SEARCH_RESULT_COLUMNS
 
 
 def search_totals(posts: DataFrame, opts: SearchOptions, cleaned: str | None = None) -> DataFrame:
-    size = check_window_size(opts.window_size)
-    rows = search_rows(posts, opts.search_query, opts.language, opts.start_timestamp, opts.stop_timestamp, cleaned)
-    return window_totals(rows, opts.start_timestamp, size)
+    """Per non-empty window: sentiment sum, matches, positives, negatives."""
+    return search_window_totals(
+        posts,
+        opts.search_query,
+        opts.language,
+        opts.start_timestamp,
+        opts.stop_timestamp,
+        opts.window_size,
+        cleaned,
+    )
+
+
+def series_from_totals(totals: DataFrame) -> DataFrame:
+    """Window rows plus one global row (``window_end`` NULL) from window totals.
+
+    Both halves read the same aggregate, so the plan shuffles once.
+    """
+    windows = window_metrics(totals)
+    overall = global_metrics(totals).select(F.lit(None).cast("long").alias("window_end"), *METRIC_COLUMNS)
+    return windows.unionByName(overall)
 
 
 def sentiment_search(posts: DataFrame, opts: SearchOptions) -> DataFrame:
     """Window rows plus one global row (``window_end`` NULL) for a search."""
-    size = check_window_size(opts.window_size)
-    rows = search_rows(posts, opts.search_query, opts.language, opts.start_timestamp, opts.stop_timestamp)
-    return search_series(rows, opts.start_timestamp, size)
+    return series_from_totals(search_totals(posts, opts))
 
 
 def search_result_row(report: DataFrame, opts: SearchOptions, cleaned: str) -> DataFrame:
@@ -99,15 +112,11 @@ def run_search(
     """
     size = check_window_size(opts.window_size)
     query = opts.search_query if opts.search_query is not None else "."
-    cleaned = clean_query(spark, query)
-    check_pattern(spark, cleaned)
-    rows = search_rows(posts, query, opts.language, opts.start_timestamp, opts.stop_timestamp, cleaned)
-    totals = window_totals(rows, opts.start_timestamp, size).checkpoint(eager=True)
+    cleaned, _ = prepare_query(spark, query)
+    totals = search_totals(posts, opts.with_(window_size=size), cleaned).checkpoint(eager=True)
     save_search_result(json_report(totals), opts, cleaned, results_table)
     upsert_search_counts(spark, counts_table, spark.range(1).select(F.lit(cleaned).alias("term")))
-    windows = window_metrics(totals)
-    overall = global_metrics(totals).select(F.lit(None).cast("long").alias("window_end"), *METRIC_COLUMNS)
-    return windows.unionByName(overall)
+    return series_from_totals(totals)
 
 
 def cleaned_query_col(query_col: str = "search_query"):

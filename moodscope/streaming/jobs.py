@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from moodscope.functions.metrics import count_totals, metric_columns
 from moodscope.functions.timecols import window_end_col
-from moodscope.operators.filters import check_pattern, clean_query
+from moodscope.operators.filters import prepare_query
 from moodscope.operators.incremental import resolve_range
 from moodscope.operators.windows import check_window_size, search_rows
 from moodscope.operators.terms import tag_terms, term_scores, term_totals
@@ -146,8 +146,7 @@ def stream_search_windows(
     finds its version published and adds nothing.
     """
     size = check_window_size(size)
-    cleaned = clean_query(spark, query if query is not None else ".")
-    check_pattern(spark, cleaned)
+    cleaned, _ = prepare_query(spark, query)
     posts = read_post_stream(spark, source, max_files_per_trigger)
     rows = search_rows(posts, query, language, start, stop, cleaned)
     totals = (
