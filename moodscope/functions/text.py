@@ -101,6 +101,15 @@ def squeeze_spaces_col(c: Column | str) -> Column:
     return F.regexp_replace(squeezed, CONTROL_EDGES, "")
 
 
+def _strip_urls_if_dotted(text: Column) -> Column:
+    """Stage 3, skipped for text without a '.', which no URL match can lack.
+
+    The check is a plain substring search; it spares the backtracking URL
+    scan for the posts that cannot contain one, with the same result.
+    """
+    return F.when(F.instr(text, ".") > 0, F.regexp_replace(text, URL_PATTERN, " ")).otherwise(text)
+
+
 def normalize_text_col(c: Column | str) -> Column:
     """Content mode, stages 1-6.
 
@@ -109,14 +118,14 @@ def normalize_text_col(c: Column | str) -> Column:
     trim; that is one ``regexp_replace`` and a plain trim.
     """
     folded = F.translate(_col(c), _FOLD_LOWER_SRC, _FOLD_LOWER_DST)
-    no_urls = F.regexp_replace(folded, URL_PATTERN, " ")
+    no_urls = _strip_urls_if_dotted(folded)
     return F.trim(F.regexp_replace(no_urls, r"[^a-z0-9_]+", " "))
 
 
 def normalize_query_col(c: Column | str) -> Column:
     """Keyword mode: stages 1-4 and 6; symbols such as ``+ | [ ] ^ $`` stay."""
     folded = F.translate(_col(c), _FOLD_LOWER_SRC, _FOLD_LOWER_DST)
-    no_urls = F.regexp_replace(folded, URL_PATTERN, " ")
+    no_urls = _strip_urls_if_dotted(folded)
     separators = r"[\s" + PUNCTUATION + r"]+"
     squeezed = F.regexp_replace(no_urls, separators, " ")
     return F.regexp_replace(squeezed, CONTROL_EDGES, "")

@@ -40,40 +40,44 @@ def term_lengths(terms: DataFrame) -> list[int]:
     return sorted(int(r["n"]) for r in rows)
 
 
-def ngrams_col(tokens: Column, lengths: list[int]) -> Column:
-    """Distinct n-grams of a token array for the given n, skipping the whole text.
+def _ngram_pattern(n: int) -> str:
+    """Java regex capturing, at every word start, the n words from there.
 
-    An n-gram as long as the text itself is the text, which never matches
-    (a post that is exactly the term does not count), so only n < size.
+    A zero-width match at each position preceded by the start or a space,
+    whose lookahead captures n space-separated words followed by the end or
+    a space; ``regexp_extract_all`` collects every capture in one pass.
+    """
+    return r"(?<![^ ])(?=((?:[^ ]+ ){%d}[^ ]+)(?![^ ]))" % (n - 1)
+
+
+def ngrams_col(text: Column, tokens: Column, lengths: list[int]) -> Column:
+    """Distinct word n-grams of cleaned text for the given n, skipping the whole text.
+
+    ``text`` is single-spaced and trimmed and ``tokens`` is its split on
+    spaces. An n-gram as long as the text itself is the text, which never
+    matches (a post that is exactly the term does not count), so only
+    n < number of words.
     """
     size = F.size(tokens)
+    empty = F.array().cast("array<string>")
     parts = []
     for n in lengths:
-        grams = F.transform(F.sequence(F.lit(1), size - F.lit(n) + F.lit(1)), _gram_at(tokens, n))
-        parts.append(F.when(size > F.lit(n), grams).otherwise(F.array().cast("array<string>")))
+        grams = tokens if n == 1 else F.regexp_extract_all(text, F.lit(_ngram_pattern(n)), 1)
+        parts.append(F.when(size > F.lit(n), grams).otherwise(empty))
     if not parts:
-        return F.array().cast("array<string>")
+        return empty
     return F.array_distinct(F.concat(*parts) if len(parts) > 1 else parts[0])
 
 
-def _gram_at(tokens: Column, n: int):
-    """The n words starting at a 1-based position, joined by single spaces."""
-
-    def gram(i: Column) -> Column:
-        return F.array_join(F.slice(tokens, i, F.lit(n)), " ")
-
-    return gram
-
-
 def tag_terms(posts: DataFrame, terms: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """One row per post row and term it mentions, with the ``keep`` columns."""
     keep = list(keep or TAG_COLUMNS)
     lengths = term_lengths(terms)
-    tokens = F.split(normalize_text_col("content"), " ")
     grams = (
         spread_small_input(posts.where(F.col("content").isNotNull()))
-        .select(*keep, tokens.alias("tokens"))
-        .select(*keep, F.explode(ngrams_col(F.col("tokens"), lengths)).alias("term"))
+        .select(*keep, normalize_text_col("content").alias("_text"))
+        .select(*keep, "_text", F.split("_text", " ").alias("_tokens"))
+        .select(*keep, F.explode(ngrams_col(F.col("_text"), F.col("_tokens"), lengths)).alias("term"))
     )
     return grams.join(terms.select("term"), "term", "inner").select(*[c for c in _order(keep)])
 
