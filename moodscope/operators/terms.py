@@ -69,10 +69,17 @@ def ngrams_col(text: Column, tokens: Column, lengths: list[int]) -> Column:
     return F.array_distinct(F.concat(*parts) if len(parts) > 1 else parts[0])
 
 
-def tag_terms(posts: DataFrame, terms: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """One row per post row and term it mentions, with the ``keep`` columns."""
+def tag_terms(
+    posts: DataFrame, terms: DataFrame, keep: list[str] | None = None, lengths: list[int] | None = None
+) -> DataFrame:
+    """One row per post row and term it mentions, with the ``keep`` columns.
+
+    ``lengths`` (the terms' word counts) is looked up when not given; a
+    stream passes it once for all its micro-batches.
+    """
     keep = list(keep or TAG_COLUMNS)
-    lengths = term_lengths(terms)
+    if lengths is None:
+        lengths = term_lengths(terms)
     grams = (
         spread_small_input(posts.where(F.col("content").isNotNull()))
         .select(*keep, normalize_text_col("content").alias("_text"))

@@ -317,14 +317,8 @@ def track_terms_catch_up_job(spark, tables_dir):
 def track_terms_per_language_job(spark, tables_dir):
     """One results table per language, each starting from a copy of the given one."""
     posts, watch = _read(spark, tables_dir, "posts", "watch_terms")
-    terms = TM.load_terms(watch)
-    out = None
-    for lang in LANGUAGES:
-        table = _seeded_results(spark, tables_dir, f"term_results_{lang}")
-        rows = W.track_terms(spark, posts, terms, table, lang, DEFAULT_START, NOW)
-        rows = rows.select(F.lit(lang).alias("language"), "*")
-        out = rows if out is None else out.unionByName(rows)
-    return out
+    tables = {lang: _seeded_results(spark, tables_dir, f"term_results_{lang}") for lang in LANGUAGES}
+    return W.track_terms_by_language(spark, posts, TM.load_terms(watch), tables, DEFAULT_START, NOW)
 
 
 TRACK_TERMS_PER_LANGUAGE_SQL = " UNION ALL ".join(

@@ -76,6 +76,67 @@ def track_terms(
     ).select(*TERM_RESULT_COLUMNS)
 
 
+def track_terms_by_language(
+    spark: SparkSession,
+    posts: DataFrame,
+    terms: DataFrame,
+    tables: dict[str, str],
+    default_start: int,
+    now: int,
+) -> DataFrame:
+    """One watch-list run for several languages, each with its own results
+    table and mark; returns the appended rows with a ``language`` column.
+
+    Every language reads its own mark, so one language's run never moves
+    another's. The posts are scanned and matched once for all languages
+    (each row tested against its own language's range), the small per-term
+    result is checkpointed, and then each language's rows are appended to
+    its table in one write of their own.
+    """
+    ranges = {}
+    for lang, table in tables.items():
+        start_ms, stop_ms = resolve_range(stored_results(spark, table), default_start, now)
+        if start_ms <= stop_ms:
+            ranges[lang] = (start_ms, stop_ms)
+    out_schema = T.StructType([T.StructField("language", T.StringType())] + TERM_RESULTS_SCHEMA.fields)
+    if not ranges:
+        return spark.createDataFrame([], out_schema)
+    lang, ts = F.col("language"), F.col("post_timestamp")
+    in_range = F.lit(False)
+    start_of, stop_of = None, None
+    for name, (start_ms, stop_ms) in ranges.items():
+        is_lang = lang == F.lit(name)
+        in_range = in_range | (is_lang & (ts >= F.lit(start_ms)) & (ts <= F.lit(stop_ms)))
+        start_of = (F.when(is_lang, F.lit(start_ms)) if start_of is None else start_of.when(is_lang, F.lit(start_ms)))
+        stop_of = (F.when(is_lang, F.lit(stop_ms)) if stop_of is None else stop_of.when(is_lang, F.lit(stop_ms)))
+    rows = complete_posts(posts).where(in_range)
+    tagged = tag_terms(rows, terms, keep=["language", "sentiment"])
+    totals = tagged.groupBy("language", "term").agg(
+        F.coalesce(F.sum(F.col("sentiment").cast("long")), F.lit(0)).alias("sentiment_sum"),
+        F.count(F.lit(1)).alias("processed_posts"),
+    )
+    result = totals.select(
+        "language",
+        "term",
+        F.timestamp_millis(start_of).alias("start_timestamp"),
+        F.timestamp_millis(stop_of).alias("stop_timestamp"),
+        "processed_posts",
+        F.col("processed_posts").cast("double").alias("total_relevance"),
+        ((F.col("sentiment_sum") / F.col("processed_posts").cast("double") + F.lit(1.0)) / F.lit(2.0)).alias("result"),
+    ).checkpoint(eager=True)
+    appended = None
+    for name in ranges:
+        commit = append_atomically(result.where(F.col("language") == name).select(*TERM_RESULT_COLUMNS), tables[name])
+        if commit is None:
+            continue
+        rows_of = read_append_table(spark, tables[name], TERM_RESULTS_SCHEMA, with_commit=True).where(
+            F.col("commit") == commit
+        )
+        rows_of = rows_of.select(F.lit(name).alias("language"), *TERM_RESULT_COLUMNS)
+        appended = rows_of if appended is None else appended.unionByName(rows_of)
+    return appended if appended is not None else spark.createDataFrame([], out_schema)
+
+
 def weighted_term_scores(
     posts: DataFrame, terms: DataFrame, weights: DataFrame, language: str, start_ms: int, stop_ms: int
 ) -> DataFrame:

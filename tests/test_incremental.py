@@ -133,3 +133,20 @@ def test_odd_tables_run(spark):
     odd = data_dir("odd")
     assert watch_jobs.track_terms_job(spark, odd).count() >= 0
     assert watch_jobs.term_history_rollup_job(spark, odd).count() >= 0
+
+
+def test_one_pass_per_language_equals_separate_runs(spark, scratch):
+    posts = _random_posts(spark, seed=5)
+    terms = load_terms(spark.createDataFrame([(1, "cafe"), (2, "new"), (3, "tea the")], "term_id long, term string"))
+    tables = {"en": f"{scratch}/en", "es": f"{scratch}/es"}
+    seed_append_table(spark.createDataFrame([("cafe", ts(0), ts(1500), 1, 1.0, 1.0)], TERM_RESULTS_SCHEMA), tables["en"])
+    got = sorted(tuple(r) for r in W.track_terms_by_language(spark, posts, terms, tables, 1000, 3400).collect())
+    separate = []
+    for lang, start in (("en", 1501), ("es", 1000)):
+        table = f"{scratch}/sep-{lang}"
+        if lang == "en":
+            seed_append_table(spark.createDataFrame([("cafe", ts(0), ts(1500), 1, 1.0, 1.0)], TERM_RESULTS_SCHEMA), table)
+        separate += [(lang, *tuple(r)) for r in W.track_terms(spark, posts, terms, table, lang, 1000, 3400).collect()]
+    assert got == sorted(separate) and {r[0] for r in got} == {"en", "es"}
+    assert all(r[2] == ts(1501) for r in got if r[0] == "en")
+    assert W.track_terms_by_language(spark, posts, terms, tables, 1000, 3400).count() == 0
