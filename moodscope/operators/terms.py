@@ -155,10 +155,20 @@ def with_relevance(posts: DataFrame, weights: DataFrame | None = None, keep: lis
 
 
 def weighted_term_totals(tagged: DataFrame, weights: DataFrame) -> DataFrame:
-    """Per term: counting rows, sum of weights, and the weighted sentiment sum."""
-    rows = with_relevance(tagged, weights, keep=["term", "sentiment"])
-    return rows.groupBy("term").agg(
-        F.count(F.lit(1)).alias("processed_posts"),
-        F.sum("relevance").cast("double").alias("total_relevance"),
-        F.sum(F.col("relevance") * F.col("sentiment").cast("double")).alias("weighted_sum"),
+    """Per term: counting rows, sum of weights, and the weighted sentiment sum.
+
+    A weight is constant per author, so the rows are first reduced to one per
+    (term, author) — combined map-side, which folds a bot writing a large
+    share of all rows into a handful of partial rows — and only those meet
+    the weights: sum(w) = sum over authors of n * w, sum(w * s) = sum of w * s.
+    """
+    per_author = tagged.groupBy("term", "nick").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.coalesce(F.sum(F.col("sentiment").cast("long")), F.lit(0)).alias("s"),
+    )
+    weighted = with_relevance(per_author, weights, keep=["term", "n", "s"])
+    return weighted.groupBy("term").agg(
+        F.sum("n").cast("long").alias("processed_posts"),
+        F.sum(F.col("n").cast("double") * F.col("relevance")).cast("double").alias("total_relevance"),
+        F.sum(F.col("relevance") * F.col("s").cast("double")).alias("weighted_sum"),
     )
