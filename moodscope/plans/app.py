@@ -6,7 +6,7 @@
     python -m moodscope.plans.app --store /data/sentiment --posts /data/posts \\
         --mode watch --terms /data/watch_terms --now 1719792000000
 
-Options default as in the original command-line job (query '.', language
+Options default to query '.' (which matches every post), language
 'en', range 1500000000000-1600000000000, 15-minute windows, tag
 'untagged'). The store folder holds the result tables: ``search_results``
 and ``term_results`` (append tables) and ``search_counts`` (versioned).

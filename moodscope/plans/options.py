@@ -1,7 +1,7 @@
 """Job options and their defaults.
 
-The defaults are those of the original command-line job: query '.', which
-cleans to the empty pattern and matches every post; language 'en'; the range
+Defaults: query '.', which cleans to the empty pattern and matches every
+post; language 'en'; the range
 1500000000000 to 1600000000000 ms; 15-minute windows; tag 'untagged'.
 """
 
