@@ -8,7 +8,7 @@
 
 Options default to query '.' (which matches every post), language
 'en', range 1500000000000-1600000000000, 15-minute windows, tag
-'untagged'). The store folder holds the result tables: ``search_results``
+'untagged'. The store folder holds the result tables: ``search_results``
 and ``term_results`` (append tables) and ``search_counts`` (versioned).
 In watch mode the range start comes from the stored results and the stop is
 the clock (``--now``, default: the current time).
