@@ -31,7 +31,10 @@ def window_end_col(ts: Column | str, start: int | Column, size: int | Column) ->
     d = t - s
     whole = F.call_function("div", d, w)
     steps = whole + F.when(d % w > 0, F.lit(1)).otherwise(F.lit(0))
-    return F.when(t.isNotNull(), s + w * F.greatest(F.lit(1).cast("long"), steps))
+    # A label past the long range (a window size near 2**63) reads NULL
+    # instead of failing the whole job under ANSI arithmetic.
+    label = F.try_add(s, F.try_multiply(w, F.greatest(F.lit(1).cast("long"), steps)))
+    return F.when(t.isNotNull(), label)
 
 
 def epoch_ms_to_timestamp(ms: Column | str) -> Column:
