@@ -172,3 +172,28 @@ def weighted_term_totals(tagged: DataFrame, weights: DataFrame) -> DataFrame:
         F.sum(F.col("n").cast("double") * F.col("relevance")).cast("double").alias("total_relevance"),
         F.sum(F.col("relevance") * F.col("s").cast("double")).alias("weighted_sum"),
     )
+
+
+def top_author_share(tagged: DataFrame) -> DataFrame:
+    """Per term: mentions, distinct authors, the most active author and its share.
+
+    Two algebraic aggregates: counts per (term, author), then per term the
+    total, the number of authors and the author with the most mentions (ties
+    go to the author name that sorts first). A bot behind a term shows up as a
+    share near 1. A hot author is combined map-side in the first aggregate.
+    """
+    per_author = tagged.groupBy("term", "nick").agg(F.count(F.lit(1)).alias("n"))
+    best = F.min(F.struct((-F.col("n")).alias("neg_n"), F.col("nick").alias("nick")))
+    agg = per_author.groupBy("term").agg(
+        F.sum("n").cast("long").alias("mentions"),
+        F.count(F.lit(1)).alias("authors"),
+        best.alias("_best"),
+    )
+    return agg.select(
+        "term",
+        "mentions",
+        "authors",
+        F.col("_best.nick").alias("top_author"),
+        (-F.col("_best.neg_n")).cast("long").alias("top_author_mentions"),
+        ((-F.col("_best.neg_n")).cast("double") / F.col("mentions").cast("double")).alias("top_author_share"),
+    )

@@ -44,3 +44,25 @@ def language_day_sentiment(posts: DataFrame, start: int, stop: int, size: int) -
         .agg(*count_totals())
         .select("language", "window_end", *metric_columns())
     )
+
+
+def language_label_audit(posts: DataFrame) -> DataFrame:
+    """Every language label with its post count and the label it most likely means.
+
+    Workloads compare labels as exact text, so 'EN', 'en-US' or ' es' never
+    count as 'en' or 'es'. The canonical form is the leading run of letters,
+    lower-cased ('en-US' -> 'en', ' es' -> 'es'); exact is true when the label
+    already is its canonical form. NULL labels form one row with NULL canonical.
+    """
+    canonical = F.lower(F.regexp_extract(F.col("language"), r"^\s*([A-Za-z]+)", 1))
+    canonical = F.when(canonical != "", canonical)
+    return (
+        posts.groupBy("language")
+        .agg(F.count(F.lit(1)).alias("posts"))
+        .select(
+            "language",
+            canonical.alias("canonical"),
+            F.coalesce(F.col("language") == canonical, F.lit(False)).alias("exact"),
+            "posts",
+        )
+    )

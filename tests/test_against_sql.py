@@ -12,7 +12,7 @@ import math
 import pytest
 
 from conftest import data_dir
-from moodscope.plans import search_jobs, table_jobs, watch_jobs
+from moodscope.plans import insight_jobs, search_jobs, table_jobs, watch_jobs
 
 PAIRS = [
     (search_jobs, "scan_posts"), (search_jobs, "complete_posts"), (search_jobs, "filter_language"),
@@ -31,6 +31,7 @@ PAIRS = [
     (watch_jobs, "save_term_results"), (watch_jobs, "term_history_rollup"), (watch_jobs, "audit_term_runs"),
     (watch_jobs, "late_posts"),
     (table_jobs, "layout_posts"), (table_jobs, "scan_time_range"), (table_jobs, "ingest_posts"),
+    (insight_jobs, "term_top_author_share"), (insight_jobs, "language_label_audit"),
 ]
 
 
