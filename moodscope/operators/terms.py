@@ -27,6 +27,11 @@ from moodscope.sources.tables import POST_COLUMNS, spread_small_input
 
 TAG_COLUMNS = ["post_id", "crawled_at", "nick", "post_timestamp", "sentiment", "language"]
 
+# Largest watch-list broadcast to every task: cleaned terms are short strings,
+# so this many rows stay well under a hundred megabytes. A longer list is
+# joined by shuffling on the n-gram instead.
+BROADCAST_MAX_TERMS = 1_000_000
+
 
 def load_terms(watch_terms: DataFrame) -> DataFrame:
     """Distinct cleaned terms; NULL terms and terms that clean to '' are left out."""
@@ -34,10 +39,22 @@ def load_terms(watch_terms: DataFrame) -> DataFrame:
     return watch_terms.select(cleaned.alias("term")).where(F.col("term") != "").distinct()
 
 
+def term_profile(terms: DataFrame) -> tuple[int, list[int]]:
+    """(number of terms, their distinct word counts), from one small aggregate.
+
+    The word counts are a handful of small integers, bounded by the longest
+    term, not by the number of terms.
+    """
+    row = terms.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.array_sort(F.collect_set(F.size(F.split("term", " ")))).alias("lengths"),
+    ).first()
+    return int(row["n"]), [int(x) for x in (row["lengths"] or [])]
+
+
 def term_lengths(terms: DataFrame) -> list[int]:
-    """The distinct word counts of the terms: a handful of small integers."""
-    rows = terms.select(F.size(F.split("term", " ")).alias("n")).distinct().collect()
-    return sorted(int(r["n"]) for r in rows)
+    """The distinct word counts of the terms."""
+    return term_profile(terms)[1]
 
 
 def _ngram_pattern(n: int) -> str:
@@ -70,23 +87,33 @@ def ngrams_col(text: Column, tokens: Column, lengths: list[int]) -> Column:
 
 
 def tag_terms(
-    posts: DataFrame, terms: DataFrame, keep: list[str] | None = None, lengths: list[int] | None = None
+    posts: DataFrame,
+    terms: DataFrame,
+    keep: list[str] | None = None,
+    lengths: list[int] | None = None,
+    term_count: int | None = None,
 ) -> DataFrame:
     """One row per post row and term it mentions, with the ``keep`` columns.
 
-    ``lengths`` (the terms' word counts) is looked up when not given; a
-    stream passes it once for all its micro-batches.
+    ``lengths`` (the terms' word counts) and ``term_count`` are looked up in
+    one small aggregate when not given; a stream passes them once for all
+    its micro-batches. Up to BROADCAST_MAX_TERMS terms are broadcast, so the
+    n-grams never leave their task; a longer list is joined by shuffling on
+    the n-gram, where adaptive execution splits a hot n-gram's partition.
     """
     keep = list(keep or TAG_COLUMNS)
-    if lengths is None:
-        lengths = term_lengths(terms)
+    if lengths is None or term_count is None:
+        term_count, lengths = term_profile(terms)
     grams = (
         spread_small_input(posts.where(F.col("content").isNotNull()))
         .select(*keep, normalize_text_col("content").alias("_text"))
         .select(*keep, "_text", F.split("_text", " ").alias("_tokens"))
         .select(*keep, F.explode(ngrams_col(F.col("_text"), F.col("_tokens"), lengths)).alias("term"))
     )
-    return grams.join(terms.select("term"), "term", "inner").select(*[c for c in _order(keep)])
+    right = terms.select("term")
+    if term_count <= BROADCAST_MAX_TERMS:
+        right = F.broadcast(right)
+    return grams.join(right, "term", "inner").select(*[c for c in _order(keep)])
 
 
 def _order(keep: list[str]) -> list[str]:

@@ -27,7 +27,7 @@ from moodscope.functions.timecols import window_end_col
 from moodscope.operators.filters import prepare_query
 from moodscope.operators.incremental import resolve_range
 from moodscope.operators.windows import check_window_size, search_rows
-from moodscope.operators.terms import tag_terms, term_lengths, term_scores, term_totals
+from moodscope.operators.terms import tag_terms, term_profile, term_scores, term_totals
 from moodscope.plans.watchlist import counting_rows, with_range
 from moodscope.sources.layout import LAYOUT_SCHEMA, QUARANTINE_SCHEMA, layout_posts, split_incomplete
 from moodscope.sources.store import (
@@ -186,10 +186,12 @@ def track_batch(
     results_table: str,
     tag: str,
     lengths: list[int] | None = None,
+    term_count: int | None = None,
 ) -> str | None:
     """Score one micro-batch and append its rows under a batch-derived commit id."""
     rows = counting_rows(batch, language, start, stop)
-    rows = term_scores(term_totals(tag_terms(rows, terms, keep=["sentiment"], lengths=lengths)))
+    tagged = tag_terms(rows, terms, keep=["sentiment"], lengths=lengths, term_count=term_count)
+    rows = term_scores(term_totals(tagged))
     commit = f"{stop:015d}-{tag}-{int(batch_id):010d}"
     return append_atomically(with_range(rows, start, stop).select(*TERM_RESULT_COLUMNS), results_table, commit_id=commit)
 
@@ -220,10 +222,10 @@ def stream_track_terms(
     if start > stop:
         return spark.createDataFrame([], TERM_RESULTS_SCHEMA)
     terms = terms.checkpoint(eager=True)
-    lengths = term_lengths(terms)
+    term_count, lengths = term_profile(terms)
 
     def score(batch: DataFrame, batch_id: int) -> None:
-        track_batch(batch, batch_id, terms, language, start, stop, results_table, tag, lengths)
+        track_batch(batch, batch_id, terms, language, start, stop, results_table, tag, lengths, term_count)
 
     posts = read_post_stream(spark, source, max_files_per_trigger)
     _run_available(posts.writeStream.foreachBatch(score), f"{checkpoint_root.rstrip('/')}/batches")

@@ -101,3 +101,20 @@ def test_versions_replace_without_touching_readers(spark, scratch):
     assert reader.collect() == [("a", 1)]
     assert read_latest_version(spark, table, SEARCH_COUNTS_SCHEMA).collect() == [("a", 2)]
     assert write_version(v1, table, 2) is False
+
+
+def test_long_watch_list_is_joined_without_broadcast(spark, monkeypatch):
+    from moodscope.operators import terms as TM
+
+    monkeypatch.setattr(TM, "BROADCAST_MAX_TERMS", 0)
+    posts = spark.read.parquet(f"{data_dir('sf0.001')}/posts.parquet")
+    watch = spark.read.parquet(f"{data_dir('sf0.001')}/watch_terms.parquet")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        tagged = TM.tag_terms(posts, TM.load_terms(watch))
+        plan = plan_of(tagged)
+        assert "SortMergeJoin" in plan or "ShuffledHashJoin" in plan
+        monkeypatch.setattr(TM, "BROADCAST_MAX_TERMS", 10**6)
+        assert sorted(map(tuple, tagged.collect())) == sorted(map(tuple, TM.tag_terms(posts, TM.load_terms(watch)).collect()))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
