@@ -8,8 +8,8 @@ tokens than ``t``". So each post is turned into its distinct word n-grams,
 for the n that occur as term lengths, and equi-joined to the terms:
 
 * no posts x terms nested loop; the join is a hash join on the n-gram,
-  broadcast when Catalyst's size check allows, else shuffled with adaptive
-  skew splitting for very common n-grams;
+  broadcast when the counted terms are few enough, else salted so that a
+  very common n-gram spreads over many tasks;
 * only the small columns a job needs travel with each n-gram, never the
   post text, so a long post costs its length, not its length squared;
 * a term counts once per post row (the n-grams are made distinct per row),
@@ -23,15 +23,20 @@ from pyspark.sql import functions as F
 
 from moodscope.functions.metrics import polarity
 from moodscope.functions.text import normalize_text_col
+from moodscope.operators.skew import DEFAULT_SALT_BUCKETS, bounded_join
 from moodscope.sources.tables import POST_COLUMNS, spread_small_input
 
 TAG_COLUMNS = ["post_id", "crawled_at", "nick", "post_timestamp", "sentiment", "language"]
 
 # Largest watch-list broadcast to every task: cleaned terms are short strings,
 # so this many rows stay well under a hundred megabytes. A longer list is
-# joined by shuffling on the n-gram instead.
+# joined by a salted shuffle on the n-gram instead.
 BROADCAST_MAX_TERMS = 1_000_000
 
+# Largest author table broadcast to every task (one row per author: a nick
+# and a weight). Beyond it the weights join is salted.
+BROADCAST_MAX_AUTHORS = 2_000_000
+
 
 def load_terms(watch_terms: DataFrame) -> DataFrame:
     """Distinct cleaned terms; NULL terms and terms that clean to '' are left out."""
@@ -92,14 +97,17 @@ def tag_terms(
     keep: list[str] | None = None,
     lengths: list[int] | None = None,
     term_count: int | None = None,
+    broadcast_max: int | None = None,
+    salt_buckets: int = DEFAULT_SALT_BUCKETS,
 ) -> DataFrame:
     """One row per post row and term it mentions, with the ``keep`` columns.
 
     ``lengths`` (the terms' word counts) and ``term_count`` are looked up in
     one small aggregate when not given; a stream passes them once for all
-    its micro-batches. Up to BROADCAST_MAX_TERMS terms are broadcast, so the
-    n-grams never leave their task; a longer list is joined by shuffling on
-    the n-gram, where adaptive execution splits a hot n-gram's partition.
+    its micro-batches. Up to ``broadcast_max`` (default BROADCAST_MAX_TERMS)
+    terms are broadcast, so the n-grams never leave their task; a longer list
+    is joined by a salted shuffle on the n-gram, so a hot n-gram spreads over
+    ``salt_buckets`` tasks.
     """
     keep = list(keep or TAG_COLUMNS)
     if lengths is None or term_count is None:
@@ -110,10 +118,10 @@ def tag_terms(
         .select(*keep, "_text", F.split("_text", " ").alias("_tokens"))
         .select(*keep, F.explode(ngrams_col(F.col("_text"), F.col("_tokens"), lengths)).alias("term"))
     )
-    right = terms.select("term")
-    if term_count <= BROADCAST_MAX_TERMS:
-        right = F.broadcast(right)
-    return grams.join(right, "term", "inner").select(*[c for c in _order(keep)])
+    if broadcast_max is None:
+        broadcast_max = BROADCAST_MAX_TERMS
+    joined = bounded_join(grams, terms.select("term"), ["term"], "inner", term_count, broadcast_max, salt_buckets)
+    return joined.select(*_order(keep))
 
 
 def _order(keep: list[str]) -> list[str]:
@@ -167,18 +175,30 @@ def latest_author_weights(weights: DataFrame) -> DataFrame:
     return weights.groupBy("nick").agg(latest.alias("relevance"), F.max("updated_at").alias("updated_at"))
 
 
-def with_relevance(posts: DataFrame, weights: DataFrame | None = None, keep: list[str] | None = None) -> DataFrame:
+def with_relevance(
+    posts: DataFrame,
+    weights: DataFrame | None = None,
+    keep: list[str] | None = None,
+    broadcast_max: int | None = None,
+    salt_buckets: int = DEFAULT_SALT_BUCKETS,
+) -> DataFrame:
     """Each post row with its author's latest weight, 1.0 when there is none.
 
-    A left join on the exact nick against one row per author. A hot author
-    (a bot writing a tenth of all rows) sits on the streamed side, which
-    adaptive execution splits when the join shuffles.
+    A left join on the exact nick against one row per author. The authors
+    are counted first: up to ``broadcast_max`` (default BROADCAST_MAX_AUTHORS)
+    of them are broadcast, so the
+    posts never move; more are joined by a salted shuffle, so a hot author
+    (a bot writing a third of all rows) spreads over ``salt_buckets`` tasks.
     """
     keep = list(keep or ["post_id", "crawled_at", "nick"])
     if weights is None:
         return posts.select(*keep, F.lit(1.0).alias("relevance"))
     latest = latest_author_weights(weights).select("nick", F.col("relevance").alias("_w"))
-    return posts.join(latest, "nick", "left").select(*keep, F.coalesce("_w", F.lit(1.0)).alias("relevance"))
+    if broadcast_max is None:
+        broadcast_max = BROADCAST_MAX_AUTHORS
+    authors = latest.count()
+    joined = bounded_join(posts, latest, ["nick"], "left", authors, broadcast_max, salt_buckets)
+    return joined.select(*keep, F.coalesce("_w", F.lit(1.0)).alias("relevance"))
 
 
 def weighted_term_totals(tagged: DataFrame, weights: DataFrame) -> DataFrame:
