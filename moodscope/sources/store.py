@@ -106,24 +106,28 @@ def append_commits_in_order(df: DataFrame, table: str, commit_col: str = COMMIT_
     """Append several commits computed by one job, publishing them in order.
 
     ``df`` carries the commit id of every row in ``commit_col``. One
-    distributed write stages all of them; then each commit folder is
-    published with its own rename, in ascending id order, so every commit is
-    all-or-nothing and a reader (or a restarted job) sees a prefix of them.
+    distributed write stages all of them, each commit's rows gathered in one
+    task so that a commit is one file rather than one per task; commits must
+    therefore be of bounded size (a run's rows: at most one per term). Then
+    each commit folder is published with its own rename, in ascending id
+    order, so every commit is all-or-nothing and a reader (or a restarted
+    job) sees a prefix of them.
     """
     spark = df.sparkSession
     staging = f"{table.rstrip('/')}/_staging-{uuid.uuid4().hex}"
     published: list[str] = []
     try:
-        df.withColumnRenamed(commit_col, COMMIT_COLUMN).write.mode("errorifexists").partitionBy(
-            COMMIT_COLUMN
-        ).parquet(staging)
+        staged = df.withColumnRenamed(commit_col, COMMIT_COLUMN)
+        staged.repartition(COMMIT_COLUMN).write.mode("errorifexists").partitionBy(COMMIT_COLUMN).parquet(staging)
         prefix = f"{COMMIT_COLUMN}="
         ids = sorted(n[len(prefix):] for n in _list_children(spark, staging) if n.startswith(prefix))
+        fs, _ = _fs(spark, table)
         for cid in ids:
-            final = f"{table.rstrip('/')}/{COMMIT_COLUMN}={cid}"
-            if path_exists(spark, final):
+            final = _path(spark, f"{table.rstrip('/')}/{COMMIT_COLUMN}={cid}")
+            if fs.exists(final):
                 continue
-            _publish(spark, f"{staging}/{COMMIT_COLUMN}={cid}", final)
+            if not fs.rename(_path(spark, f"{staging}/{COMMIT_COLUMN}={cid}"), final):
+                raise RuntimeError(f"could not publish commit {cid} of {table}")
             published.append(cid)
     finally:
         _remove_own(spark, staging)
