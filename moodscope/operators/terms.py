@@ -26,6 +26,8 @@ from moodscope.functions.text import normalize_text_col
 from moodscope.operators.skew import DEFAULT_SALT_BUCKETS, bounded_join
 from moodscope.sources.tables import POST_COLUMNS, spread_small_input
 
+DAY_MS = 86400000
+
 TAG_COLUMNS = ["post_id", "crawled_at", "nick", "post_timestamp", "sentiment", "language"]
 
 # Largest watch-list broadcast to every task: cleaned terms are short strings,
@@ -244,3 +246,29 @@ def top_author_share(tagged: DataFrame) -> DataFrame:
         (-F.col("_best.neg_n")).cast("long").alias("top_author_mentions"),
         ((-F.col("_best.neg_n")).cast("double") / F.col("mentions").cast("double")).alias("top_author_share"),
     )
+
+
+def term_activity(tagged: DataFrame) -> DataFrame:
+    """Per (term, language): first and last UTC day mentioned, mentions, active days.
+
+    ``tagged`` holds term, language and post_timestamp (epoch ms). Counts per
+    (term, language, day) come first, then per (term, language); both are
+    algebraic, so a hot term folds into one partial row per task and day, and
+    the distinct days are counted from those rows, not from the posts.
+    """
+    day = F.floor(F.col("post_timestamp") / F.lit(DAY_MS)).cast("int")
+    per_day = tagged.groupBy("term", "language", day.alias("day")).agg(F.count(F.lit(1)).alias("n"))
+    agg = per_day.groupBy("term", "language").agg(
+        F.min("day").alias("first_day"),
+        F.max("day").alias("last_day"),
+        F.sum("n").cast("long").alias("mentions"),
+        F.count(F.lit(1)).alias("active_days"),
+    )
+    return agg.select(
+        "term",
+        "language",
+        F.date_from_unix_date("first_day").alias("first_seen"),
+        F.date_from_unix_date("last_day").alias("last_seen"),
+        "mentions",
+        "active_days",
+    )
