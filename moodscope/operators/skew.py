@@ -7,8 +7,8 @@ third of the work, or spill, or fail. Two ways out are used here:
 * the small side is broadcast when its row count, counted beforehand, is under
   a fixed bound, so the large side never moves;
 * otherwise the join is salted: each row of the large side gets one of
-  ``buckets`` sub-keys, dealt in turn within its task, and each row of the
-  small side is copied once per sub-key. A hot key's rows then spread over
+  ``buckets`` sub-keys, hashed from the row and its task, and each row of
+  the small side is copied once per sub-key. A hot key's rows then spread over
   ``buckets`` tasks, and the result equals the plain join.
 """
 
@@ -25,14 +25,16 @@ DEFAULT_SALT_BUCKETS = 32
 SALT = "_salt"
 
 
-def join_salt_col(buckets: int) -> F.Column:
-    """Sub-key 0..buckets-1, dealt in turn to the rows of each task.
+def join_salt_col(buckets: int, columns: list[str]) -> F.Column:
+    """Sub-key 0..buckets-1 from a hash of the row and the number of its task.
 
-    Row positions within a task are fixed by the task's input, so a task
-    rerun after a lost executor deals the same sub-keys again. Copies of one
-    row get different sub-keys, so a hot group of copies spreads too.
+    A task rerun after a lost executor reads the same rows into the same
+    partition number, so every row gets the same sub-key again, whatever
+    order the rows arrive in. Copies of one row read by different tasks get
+    different sub-keys, so a hot group of copies spreads over the tasks that
+    read it; the copies within one task stay bounded by that task's input.
     """
-    return F.pmod(F.monotonically_increasing_id(), F.lit(buckets)).cast("int")
+    return F.pmod(F.xxhash64(F.spark_partition_id(), *columns), F.lit(buckets)).cast("int")
 
 
 def salted_join(
@@ -51,7 +53,7 @@ def salted_join(
         raise ValueError(f"salted join supports inner and left joins, not {how!r}")
     if buckets <= 1:
         return large.join(small, on, how)
-    salted = large.withColumn(SALT, join_salt_col(buckets))
+    salted = large.withColumn(SALT, join_salt_col(buckets, large.columns))
     copies = small.withColumn(SALT, F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
     return salted.join(copies, [*on, SALT], how).drop(SALT)
 
