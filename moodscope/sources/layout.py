@@ -8,7 +8,10 @@ groups inside the boundary days with Parquet min/max statistics.
 
 The write range-partitions on (day, time_key): a hot day is split over
 several tasks by key range instead of landing in one, and each task writes
-few day folders.
+few day folders. Rows sharing one time key (a burst within a millisecond, or
+a group of copied rows) cannot be split by key range, so the number of the
+task that read each row breaks such ties: the run spreads over as many
+write tasks as read it, and every file still covers one contiguous key range.
 """
 
 from __future__ import annotations
@@ -49,8 +52,10 @@ def layout_posts(posts: DataFrame) -> DataFrame:
 def write_layout(laid_out: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write a laid-out table partitioned by day, each file in time-key order."""
     (
-        laid_out.repartitionByRange("day", "time_key")
+        laid_out.withColumn("_reader", F.spark_partition_id())
+        .repartitionByRange("day", "time_key", "_reader")
         .sortWithinPartitions("day", "time_key")
+        .drop("_reader")
         .write.mode(mode)
         .partitionBy("day")
         .parquet(path)

@@ -15,7 +15,8 @@ from moodscope.sources.store import (
     write_new_version,
     write_version,
 )
-from moodscope.sources.tables import SEARCH_COUNTS_SCHEMA
+from moodscope.sources.layout import layout_posts, read_layout, write_layout
+from moodscope.sources.tables import POSTS_SCHEMA, SEARCH_COUNTS_SCHEMA
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
 
@@ -118,3 +119,28 @@ def test_long_watch_list_is_joined_without_broadcast(spark, monkeypatch):
         assert sorted(map(tuple, tagged.collect())) == sorted(map(tuple, TM.tag_terms(posts, TM.load_terms(watch)).collect()))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_layout_write_spreads_a_group_of_copies(spark, scratch):
+    import datetime as dt
+    import os
+
+    row = (1, "bot", "same words", 1704067200000, 1, "en", dt.datetime(2024, 1, 1, 0, 0, 1))
+    copies = spark.createDataFrame([row] * 4000, POSTS_SCHEMA).repartition(8)
+    others = spark.createDataFrame(
+        [(i, f"u{i}", "other", 1704067200000 + i, 0, "en", dt.datetime(2024, 1, 2)) for i in range(2, 200)], POSTS_SCHEMA
+    )
+    path = f"{scratch}/layout"
+    # small inputs are merged into one partition by adaptive execution; large ones are not
+    old = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        write_layout(layout_posts(copies.unionByName(others)), path)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", old)
+    day = os.path.join(path, "day=2024-01-01")
+    files = [f for f in os.listdir(day) if f.endswith(".parquet")]
+    assert len(files) > 1
+    table = read_layout(spark, path)
+    assert table.count() == 4000 + 198
+    assert table.where("post_id = 1").count() == 4000
