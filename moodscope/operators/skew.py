@@ -43,17 +43,21 @@ def salted_join(
     on: list[str],
     how: str = "inner",
     buckets: int = DEFAULT_SALT_BUCKETS,
+    salt_on: list[str] | None = None,
 ) -> DataFrame:
     """``large.join(small, on, how)`` with every key spread over ``buckets`` tasks.
 
     Only inner and left joins keep their meaning: every large-side row meets
-    exactly one copy of each matching small-side row.
+    exactly one copy of each matching small-side row. ``salt_on`` names the
+    large-side columns hashed into the sub-key (all of them by default); a
+    few short columns that vary between rows are enough, and long text
+    need not be hashed.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"salted join supports inner and left joins, not {how!r}")
     if buckets <= 1:
         return large.join(small, on, how)
-    salted = large.withColumn(SALT, join_salt_col(buckets, large.columns))
+    salted = large.withColumn(SALT, join_salt_col(buckets, list(salt_on or large.columns)))
     copies = small.withColumn(SALT, F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
     return salted.join(copies, [*on, SALT], how).drop(SALT)
 
@@ -66,6 +70,7 @@ def bounded_join(
     small_rows: int,
     broadcast_max: int,
     buckets: int = DEFAULT_SALT_BUCKETS,
+    salt_on: list[str] | None = None,
 ) -> DataFrame:
     """Broadcast ``small`` when its counted ``small_rows`` is at most ``broadcast_max``, else salt.
 
@@ -74,4 +79,4 @@ def bounded_join(
     """
     if small_rows <= broadcast_max:
         return large.join(F.broadcast(small), on, how)
-    return salted_join(large, small, on, how, buckets)
+    return salted_join(large, small, on, how, buckets, salt_on)

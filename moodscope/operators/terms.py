@@ -199,7 +199,8 @@ def with_relevance(
     if broadcast_max is None:
         broadcast_max = BROADCAST_MAX_AUTHORS
     authors = latest.count()
-    joined = bounded_join(posts, latest, ["nick"], "left", authors, broadcast_max, salt_buckets)
+    narrow = posts.select(*dict.fromkeys([*keep, "nick"]))
+    joined = bounded_join(narrow, latest, ["nick"], "left", authors, broadcast_max, salt_buckets)
     return joined.select(*keep, F.coalesce("_w", F.lit(1.0)).alias("relevance"))
 
 
