@@ -59,8 +59,8 @@ def salted_join(
         return large.join(small, on, how)
     salted = large.withColumn(SALT, join_salt_col(buckets, list(salt_on or large.columns)))
     copies = small.withColumn(SALT, F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
-    # The copies were counted too large to broadcast, but the optimizer sizes
-    # them from before the explode; the hint keeps the join a shuffle join.
+    # A side is salted because it is too large to broadcast, but the optimizer
+    # sizes the copies from before the explode; the hint keeps a shuffle join.
     return salted.join(copies.hint("shuffle_merge"), [*on, SALT], how).drop(SALT)
 
 
