@@ -258,11 +258,13 @@ def track_terms_catch_up(
 
     The mark is read from the table, so a replay restarted after a crash
     resumes after the last committed run: runs at or before the stored mark
-    are done, and the remaining ones are replayed from it.
+    are done, and the remaining ones are replayed from it. Returns the rows
+    of the commits this call published, taken from the replay (which stands
+    on checkpointed partial sums) rather than by listing every commit the
+    table has ever had.
     """
     start_ms, _ = resolve_range(stored_results(spark, results_table), default_start, schedule.clock(schedule.runs))
     plan = catch_up_plan(spark, posts, terms, language, start_ms - 1, schedule)
     staged = plan.select(*TERM_RESULT_COLUMNS, F.concat(F.col("commit_id"), F.lit("-run")).alias("commit"))
     published = append_commits_in_order(staged, results_table)
-    table = read_append_table(spark, results_table, TERM_RESULTS_SCHEMA, with_commit=True)
-    return table.where(F.col("commit").isin(published)).select(*TERM_RESULT_COLUMNS)
+    return staged.where(F.col("commit").isin(published)).select(*TERM_RESULT_COLUMNS)

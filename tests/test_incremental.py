@@ -82,6 +82,8 @@ def test_catch_up_equals_run_by_run_brute_force(spark, scratch):
         for r in got.collect()
     )
     assert rows == _brute_catch_up(posts, terms, 999, schedule)
+    stored = read_append_table(spark, table, TERM_RESULTS_SCHEMA, with_commit=True).where(~F.col("commit").endswith("-seed"))
+    assert sorted(map(tuple, stored.drop("commit").collect())) == sorted(map(tuple, got.collect()))
     again = W.track_terms_catch_up(spark, posts, terms, table, "en", 0, schedule)
     assert again.count() == 0
 
