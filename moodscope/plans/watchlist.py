@@ -18,7 +18,7 @@ from moodscope.operators.filters import complete_posts, filter_language
 from moodscope.operators.incremental import new_posts, resolve_range
 from moodscope.operators.terms import tag_terms, term_scores, term_totals, weighted_term_totals
 from moodscope.plans.options import SIX_HOURS_MS
-from moodscope.sources.store import append_atomically, append_commits_in_order, read_append_table
+from moodscope.sources.store import append_atomically, append_commits_in_order, read_append_table, read_commit
 from moodscope.sources.tables import TERM_RESULT_COLUMNS, TERM_RESULTS_SCHEMA
 
 COUNT_COLUMNS = ["post_id", "crawled_at", "nick", "post_timestamp", "sentiment", "language"]
@@ -62,7 +62,7 @@ def track_terms(
     """One watch-list run against a results table; returns the appended rows.
 
     The rows are computed once into the staging folder and published with one
-    rename; the returned DataFrame reads them back from the table.
+    rename; the returned DataFrame reads them back from their commit folder.
     """
     start_ms, stop_ms = resolve_range(stored_results(spark, results_table), default_start, now)
     if start_ms > stop_ms:
@@ -71,9 +71,7 @@ def track_terms(
     commit = append_atomically(rows, results_table)
     if commit is None:
         return spark.createDataFrame([], TERM_RESULTS_SCHEMA)
-    return read_append_table(spark, results_table, TERM_RESULTS_SCHEMA, with_commit=True).where(
-        F.col("commit") == commit
-    ).select(*TERM_RESULT_COLUMNS)
+    return read_commit(spark, results_table, TERM_RESULTS_SCHEMA, commit).select(*TERM_RESULT_COLUMNS)
 
 
 def track_terms_by_language(
@@ -129,9 +127,7 @@ def track_terms_by_language(
         commit = append_atomically(result.where(F.col("language") == name).select(*TERM_RESULT_COLUMNS), tables[name])
         if commit is None:
             continue
-        rows_of = read_append_table(spark, tables[name], TERM_RESULTS_SCHEMA, with_commit=True).where(
-            F.col("commit") == commit
-        )
+        rows_of = read_commit(spark, tables[name], TERM_RESULTS_SCHEMA, commit)
         rows_of = rows_of.select(F.lit(name).alias("language"), *TERM_RESULT_COLUMNS)
         appended = rows_of if appended is None else appended.unionByName(rows_of)
     return appended if appended is not None else spark.createDataFrame([], out_schema)

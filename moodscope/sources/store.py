@@ -149,6 +149,11 @@ def read_append_table(spark: SparkSession, table: str, schema: T.StructType, wit
     return df.select(*cols, COMMIT_COLUMN) if with_commit else df.select(*cols)
 
 
+def read_commit(spark: SparkSession, table: str, schema: T.StructType, commit_id: str) -> DataFrame:
+    """The rows of one commit, read from its own folder without listing the others."""
+    return spark.read.schema(schema).parquet(f"{table.rstrip('/')}/{COMMIT_COLUMN}={commit_id}")
+
+
 def seed_append_table(df: DataFrame, table: str) -> str | None:
     """Start an append table from existing rows (kept even when empty)."""
     return append_atomically(df, table, commit_id="000000000000000-seed", skip_empty=False)
