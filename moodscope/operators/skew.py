@@ -18,8 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Sub-keys per join key on the salted path. Each small-side row is copied this
-# many times, which stays cheap because that side is the one too large only
-# for broadcasting, while a hot key's work is cut into this many tasks.
+# many times; that side is too large to broadcast but far smaller than the
+# large side, so the copies stay cheap, while a hot key's work is cut into
+# this many tasks.
 DEFAULT_SALT_BUCKETS = 32
 
 SALT = "_salt"
