@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Classifiers are fitted on the driver, on at most this many labelled rows.
-MAX_TRAINING_ROWS = 20_000
+MAX_TRAINING_ROWS = 10_000
 
 
 def held_out(doc_id: Column) -> Column:

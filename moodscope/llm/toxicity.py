@@ -44,7 +44,7 @@ IDENTITY_TERMS = (
 _NEXT = {term: kind[(k + 1) % len(kind)] for kind in IDENTITY_TERMS for k, term in enumerate(kind)}
 _TERM = re.compile(r"(?<!\w)(?:" + "|".join(sorted(_NEXT, key=len, reverse=True)) + r")(?!\w)", re.IGNORECASE)
 
-BUCKETS = 1 << 22
+BUCKETS = 1 << 21
 # Word beginnings of these lengths are features beside whole words, so an
 # insult is known again with another ending.
 BEGINNINGS = (4, 5, 6)
@@ -75,11 +75,14 @@ def _distinct_features(texts: pa.Array) -> list[np.ndarray]:
 @F.arrow_udf(T.StructType().add("own", T.ArrayType(T.IntegerType())).add("twin", T.ArrayType(T.IntegerType())))
 def _training_features(texts: pa.Array) -> pa.Array:
     """Features of each text, and of its counterfactual twin (null where no group is named)."""
-    swapped = pa.array([swap_identities(t) if t and _TERM.search(t) else None for t in texts.to_pylist()], pa.string())
-    own = pa.array(_distinct_features(texts), pa.list_(pa.int32()))
-    named = swapped.is_valid().to_pylist()
-    twins = [f if has else None for f, has in zip(_distinct_features(swapped), named)] if any(named) else [None] * len(own)
-    return pa.StructArray.from_arrays([own, pa.array(twins, pa.list_(pa.int32()))], names=["own", "twin"])
+    own, twins = [], []
+    for part in (texts.slice(k, 256) for k in range(0, len(texts), 256)):  # the features of many long texts take much memory
+        swapped = [swap_identities(t) if t and _TERM.search(t) else None for t in part.to_pylist()]
+        own += _distinct_features(part)
+        features = _distinct_features(pa.array(swapped, pa.string()))
+        twins += [None if t is None else f for t, f in zip(swapped, features)]
+    kind = pa.list_(pa.int32())
+    return pa.StructArray.from_arrays([pa.array(own, kind), pa.array(twins, kind)], names=["own", "twin"])
 
 
 @dataclass
@@ -122,9 +125,9 @@ class _Rows:
     """Binary features of training rows, one column for each chosen feature."""
 
     def __init__(self, lists: list[np.ndarray], column: np.ndarray):
-        at = column[np.concatenate([*lists, np.zeros(0, np.int32)]).astype(np.int64)]
-        row = np.repeat(np.arange(len(lists)), [len(x) for x in lists])
-        self.row, self.column = row[at >= 0], at[at >= 0]
+        chosen = [(c := column[x])[c >= 0] for x in lists]
+        self.row = np.repeat(np.arange(len(lists)), [len(c) for c in chosen])
+        self.column = np.concatenate([np.zeros(0, np.int64), *chosen])
         self.shape = len(lists), int(column.max(initial=-1)) + 1
 
     def times(self, weights: np.ndarray) -> np.ndarray:
@@ -153,7 +156,9 @@ def fit_toxicity(
     if not 0 < y.sum() < len(y):
         return ToxicityModel(np.zeros(0, np.int64), np.zeros(0, np.float32), bias)
 
-    count = [np.bincount(np.concatenate([x for x, t in zip(own, y) if t == c]), minlength=BUCKETS) for c in (0, 1)]
+    count = np.zeros((2, BUCKETS), np.int32)
+    for features, toxic in zip(own, y.astype(int)):
+        count[toxic, features] += 1
     rate = [(count[c] + 0.5) / ((y == c).sum() + 1) for c in (0, 1)]
     evidence = np.abs(np.log(rate[1] / rate[0])) / np.sqrt(1 / (count[1] + 0.5) + 1 / (count[0] + 0.5))
     evidence[count[0] + count[1] < 3] = 0
