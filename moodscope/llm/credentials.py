@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodscope.llm.batches import read_documents
 from moodscope.operators.skew import salted_join
 from moodscope.session import checkpoint_dir
 
@@ -110,4 +111,4 @@ def find_credentials(
 
 def credentials_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Credentials in the whole documents table; a document's source counts as its owner."""
-    return find_credentials(spark.read.parquet(f"{tables_dir}/documents.parquet"))
+    return find_credentials(read_documents(spark, tables_dir))

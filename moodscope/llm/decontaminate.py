@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from moodscope.llm.batches import read_documents
 from moodscope.llm.words import Words, mix, slices
 from moodscope.session import checkpoint_dir
 
@@ -201,5 +202,5 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 def leaks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Benchmark passages in the whole documents table."""
     return find_leaks(
-        spark.read.parquet(f"{tables_dir}/documents.parquet"), spark.read.parquet(f"{tables_dir}/benchmark.parquet")
+        read_documents(spark, tables_dir), spark.read.parquet(f"{tables_dir}/benchmark.parquet")
     )

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from moodscope.llm.batches import read_documents
 from moodscope.llm.components import connected_components
 from moodscope.llm.simhash import simhash_column
 from moodscope.session import checkpoint_dir
@@ -154,4 +155,4 @@ def near_duplicates(documents: DataFrame, shingle: int = 4, max_bits: int = MAX_
 
 def near_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups the whole documents table into near-duplicate components."""
-    return near_duplicates(spark.read.parquet(f"{tables_dir}/documents.parquet"))
+    return near_duplicates(read_documents(spark, tables_dir))

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from moodscope.llm.batches import read_documents
 from moodscope.llm.labelled import held_out, training_rows
 from moodscope.llm.words import Words, slices
 
@@ -183,5 +184,5 @@ def score_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
 
 def quality_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scores the whole documents table for quality."""
-    documents = spark.read.parquet(f"{tables_dir}/documents.parquet")
+    documents = read_documents(spark, tables_dir)
     return score_quality(documents, spark.read.parquet(f"{tables_dir}/labels.parquet"))

@@ -25,6 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from moodscope.llm.batches import read_documents
 from moodscope.llm.tokenizing import read_tokenizer, tokenizer_path, word_encoder
 from moodscope.session import work_dir
 
@@ -134,7 +135,7 @@ def part_starts(index: DataFrame) -> DataFrame:
 def token_records_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes the whole documents table as record files and reads them back: place, length and checksum of each."""
     folder = work_dir(spark, "token-records")
-    documents = spark.read.parquet(f"{tables_dir}/documents.parquet")
+    documents = read_documents(spark, tables_dir)
     index = write_records(documents, folder, tokenizer_path("byte_bpe_50k.json"))
     return (
         read_records(index, folder)

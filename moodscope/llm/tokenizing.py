@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 
 # Words that a Python worker keeps, at about 200 bytes each. The words met after
 # that are encoded anew each time; they are rare ones, as frequent words come early.
-MAX_WORDS = 400_000
+MAX_WORDS = 250_000
 
 # White space around a space: its parts are not encoded one by one.
 _SPACE_RUN = re.compile(r"\s (?:\s|\Z)")

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodscope.llm.batches import read_documents
 from moodscope.llm.tokenizing import WordEncoder, read_tokenizer, tokenizer_path, word_encoder
 
 LEAF_CHARS = 4096
@@ -158,7 +159,7 @@ def encode_documents(documents: DataFrame, tokenizer: str | None = None) -> Data
 
 def round_trip_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encodes and decodes the whole documents table: the number of ids, and digests of the ids and the decoded text."""
-    documents = spark.read.parquet(f"{tables_dir}/documents.parquet")
+    documents = read_documents(spark, tables_dir)
     definition = read_tokenizer(tokenizer_path("word_bpe_49k.json"))
     return encode_documents(documents).select(
         "doc_id",
