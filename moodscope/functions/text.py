@@ -44,7 +44,8 @@ SYMBOL_PATTERN = r"[^a-z0-9_ ]"
 WHITESPACE_RUN = r"\s+"
 
 # Java String.trim(): every code point up to U+0020 at either end.
-CONTROL_EDGES = r"^[\x00-\x20]+|[\x00-\x20]+$"
+# (\z is the very end; $ would also match before a final line separator.)
+CONTROL_EDGES = r"^[\x00-\x20]+|[\x00-\x20]+\z"
 
 # The search pattern pads the cleaned query with optional separators.
 SEARCH_PAD = r"[\s:,;.?!]*"

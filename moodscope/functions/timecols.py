@@ -11,6 +11,10 @@ from pyspark.sql import functions as F
 MAX_LONG = 9223372036854775807
 TIME_KEY_WIDTH = 19
 SALT_BUCKETS = 32
+# Last millisecond of the year 9999, up to which every reader knows the date,
+# and the largest time whose microseconds a timestamp can hold.
+MAX_DAY_MS = 253402300799999
+MAX_TIMESTAMP_MS = MAX_LONG // 1000
 
 
 def _c(c: Column | str) -> Column:
@@ -37,8 +41,26 @@ def window_end_col(ts: Column | str, start: int | Column, size: int | Column) ->
     return F.when(t.isNotNull(), label)
 
 
+def window_end_text(label: Column, start: int | Column, size: int | Column) -> Column:
+    """The window's end in decimal, also where it lies past the long range and ``label`` is NULL.
+
+    Only one window of a search can end there: no time is late enough for the next one.
+    """
+    s, w = (x if isinstance(x, Column) else F.lit(int(x)) for x in (start, size))
+    steps = F.call_function("div", F.lit(MAX_LONG) - s, w).cast("decimal(20,0)") + 1
+    beyond = s.cast("decimal(20,0)") + (w.cast("decimal(20,0)") * steps).cast("decimal(20,0)")
+    return F.coalesce(label.cast("string"), beyond.cast("decimal(20,0)").cast("string"))
+
+
+def certain_label(label: Column | str) -> Column:
+    """The label of a window as a long; an error if it lies past the long range."""
+    return F.coalesce(_c(label), F.raise_error(F.lit("a window ends past the largest BIGINT; use a smaller window size")).cast("long"))
+
+
 def epoch_ms_to_timestamp(ms: Column | str) -> Column:
-    return F.timestamp_millis(_c(ms))
+    """The UTC timestamp of a time, NULL where no timestamp can hold it."""
+    t = _c(ms)
+    return F.when(t.between(-MAX_TIMESTAMP_MS, MAX_TIMESTAMP_MS), F.timestamp_millis(t))
 
 
 def timestamp_to_epoch_ms(ts: Column | str) -> Column:
@@ -62,9 +84,9 @@ def time_key(ts: int) -> str:
 
 
 def day_col(ts: Column | str) -> Column:
-    """UTC date of an epoch-millisecond time; NULL for NULL or negative times."""
+    """UTC date of an epoch-millisecond time; NULL for NULL and negative times and those past the year 9999."""
     t = _c(ts)
-    return F.when(t >= 0, F.to_date(F.timestamp_millis(t)))
+    return F.when(t.between(0, MAX_DAY_MS), F.to_date(F.timestamp_millis(t)))
 
 
 def utc_date(ms: int) -> _dt.date:

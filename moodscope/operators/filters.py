@@ -51,12 +51,6 @@ def filter_time_range(posts: DataFrame, start: int, stop: int) -> DataFrame:
     )
 
 
-def clean_query(spark, query: str | None) -> str:
-    """Keyword-mode cleaning of one query, evaluated by the same expression."""
-    row = spark.range(1).select(normalize_query_col(F.lit(query)).alias("q")).first()
-    return row["q"] if row else ""
-
-
 def check_pattern(spark, cleaned: str) -> str:
     """The search pattern of a cleaned query, or InvalidPatternError."""
     from moodscope.functions.text import pattern_is_valid_col

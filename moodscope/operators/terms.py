@@ -59,11 +59,6 @@ def term_profile(terms: DataFrame) -> tuple[int, list[int]]:
     return int(row["n"]), [int(x) for x in (row["lengths"] or [])]
 
 
-def term_lengths(terms: DataFrame) -> list[int]:
-    """The distinct word counts of the terms."""
-    return term_profile(terms)[1]
-
-
 def _ngram_pattern(n: int) -> str:
     """Java regex capturing, at every word start, the n words from there.
 

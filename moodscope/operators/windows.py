@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from moodscope.functions.metrics import METRIC_COLUMNS, count_totals, flagged_totals, metric_columns
 from moodscope.functions.text import normalize_text_col
-from moodscope.functions.timecols import window_end_col
+from moodscope.functions.timecols import certain_label, window_end_col
 from moodscope.operators.filters import (
     complete_posts,
     filter_language,
@@ -35,7 +35,7 @@ def assign_windows(posts: DataFrame, start: int, stop: int, size: int) -> DataFr
     """Label each row in [start, stop] with the end of its tumbling window."""
     size = check_window_size(size)
     return filter_time_range(posts, start, stop).withColumn(
-        "window_end", window_end_col("post_timestamp", int(start), size)
+        "window_end", certain_label(window_end_col("post_timestamp", int(start), size))
     )
 
 
@@ -70,7 +70,7 @@ def window_totals(rows: DataFrame, start: int, size: int) -> DataFrame:
 
 def window_metrics(totals: DataFrame) -> DataFrame:
     """The eight metrics of each window."""
-    return totals.select("window_end", *metric_columns())
+    return totals.select(certain_label("window_end").alias("window_end"), *metric_columns())
 
 
 def global_totals(totals: DataFrame) -> DataFrame:
@@ -102,21 +102,10 @@ def order_windows(metrics: DataFrame) -> DataFrame:
     return metrics.orderBy("window_end")
 
 
-def search_series(rows: DataFrame, start: int, size: int) -> DataFrame:
-    """Window rows plus one global row with ``window_end`` NULL.
-
-    Both halves read the same window aggregate, so the plan shuffles once.
-    """
-    totals = window_totals(rows, start, size)
-    windows = window_metrics(totals)
-    overall = global_metrics(totals).select(F.lit(None).cast("long").alias("window_end"), *METRIC_COLUMNS)
-    return windows.unionByName(overall)
-
-
 def window_totals_report(totals: DataFrame) -> DataFrame:
     """Window totals under the column names of the per-window report."""
     return totals.select(
-        "window_end",
+        certain_label("window_end").alias("window_end"),
         "sentiment_sum",
         "matches",
         F.col("pos_matches").alias("positives"),

@@ -109,7 +109,8 @@ def main(argv: list[str] | None = None) -> None:
         job_tag=args.job_tag,
         now=args.now,
     )
-    result.show(50, truncate=False)
+    for row in result.orderBy(result.columns[0]).toLocalIterator():
+        print(*row, sep="\t")
 
 
 if __name__ == "__main__":

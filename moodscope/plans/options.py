@@ -33,13 +33,3 @@ class SearchOptions:
 
     def with_(self, **kw) -> "SearchOptions":
         return replace(self, **kw)
-
-
-@dataclass(frozen=True)
-class WatchOptions:
-    language: str = DEFAULT_LANGUAGE
-    default_start: int = DEFAULT_START
-    now: int | None = None
-
-    def with_(self, **kw) -> "WatchOptions":
-        return replace(self, **kw)

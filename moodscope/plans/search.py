@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from moodscope.functions.metrics import METRIC_COLUMNS
 from moodscope.functions.text import normalize_query_col
 from moodscope.operators.filters import prepare_query
+from moodscope.functions.timecols import epoch_ms_to_timestamp
 from moodscope.operators.report import json_report
 from moodscope.operators.windows import (
     check_window_size,
@@ -59,8 +60,8 @@ def search_result_row(report: DataFrame, opts: SearchOptions, cleaned: str) -> D
     return report.select(
         F.lit(opts.job_id).cast("string").alias("job_id"),
         F.lit(cleaned).alias("search_query"),
-        F.timestamp_millis(F.lit(int(opts.start_timestamp))).alias("start_timestamp"),
-        F.timestamp_millis(F.lit(int(opts.stop_timestamp))).alias("stop_timestamp"),
+        epoch_ms_to_timestamp(F.lit(int(opts.start_timestamp))).alias("start_timestamp"),
+        epoch_ms_to_timestamp(F.lit(int(opts.stop_timestamp))).alias("stop_timestamp"),
         F.col("report").alias("result"),
         F.lit(opts.job_tag if opts.job_tag is not None else DEFAULT_TAG).alias("job_tag"),
     ).select(*SEARCH_RESULT_COLUMNS)
@@ -114,10 +115,8 @@ def run_search(
     query = opts.search_query if opts.search_query is not None else "."
     cleaned, _ = prepare_query(spark, query)
     totals = search_totals(posts, opts.with_(window_size=size), cleaned).checkpoint(eager=True)
-    save_search_result(json_report(totals), opts, cleaned, results_table)
+    if totals.where("window_end IS NULL").take(1):
+        raise ValueError("a window of this search ends past the largest BIGINT; use a smaller window size")
+    save_search_result(json_report(totals, opts.start_timestamp, size), opts, cleaned, results_table)
     upsert_search_counts(spark, counts_table, spark.range(1).select(F.lit(cleaned).alias("term")))
     return series_from_totals(totals)
-
-
-def cleaned_query_col(query_col: str = "search_query"):
-    return normalize_query_col(F.col(query_col))

@@ -284,7 +284,7 @@ GLOBAL_METRICS_SQL = f"SELECT {sql_metrics()} FROM ({_GLOBAL_TOTALS_INNER})"
 
 
 def json_report_job(spark, tables_dir):
-    return json_report(_std_totals(spark, tables_dir))
+    return json_report(_std_totals(spark, tables_dir), _STD.start_timestamp, _STD.window_size)
 
 
 def _run_standard_search(spark, tables_dir) -> tuple[str, DataFrame]:

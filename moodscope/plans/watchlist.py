@@ -190,12 +190,14 @@ def catch_up_plan(
     counted rows.
     """
     last_clock = schedule.clock(schedule.runs)
+    # Rounded up: a row that arrives within the clock's millisecond comes after the clock.
+    arrived = F.ceil(F.unix_micros("crawled_at") / 1000)
     rows = counting_rows(posts, language, mark_ms + 1, last_clock).where(
-        F.unix_millis("crawled_at") <= F.lit(last_clock)
+        arrived <= F.lit(last_clock)
     )
     tagged = tag_terms(rows, terms, keep=["post_timestamp", "crawled_at", "sentiment"])
     due = schedule.due_col(F.col("post_timestamp"))
-    seen = schedule.due_col(F.unix_millis("crawled_at"))
+    seen = schedule.due_col(arrived)
     grouped = (
         tagged.select("term", "sentiment", due.alias("due"), F.greatest(due, seen).alias("run"))
         .groupBy("run", "due", "term")

@@ -14,23 +14,6 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def local_session(cores: int | str = "*", shuffle_partitions: int = 8) -> SparkSession:
-    """A local session tuned for small inputs: UTC, AQE on, no UI."""
-    return (
-        SparkSession.builder.master(f"local[{cores}]")
-        .appName("moodscope")
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
-        .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.driver.memory", "8g")
-        .getOrCreate()
-    )
-
-
 def ensure_utc(spark: SparkSession) -> None:
     """Epoch-millisecond conversions and day boundaries are defined in UTC."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")

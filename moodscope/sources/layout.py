@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from moodscope.functions.timecols import day_col, salt_col, time_key, time_key_col, utc_date
+from moodscope.functions.timecols import MAX_DAY_MS, day_col, salt_col, time_key, time_key_col, utc_date
 from moodscope.operators.filters import REQUIRED_FIELDS
 from moodscope.sources.tables import POST_COLUMNS, POSTS_SCHEMA, read_table
 
@@ -71,17 +71,16 @@ def scan_time_range(spark: SparkSession, path: str, start: int, stop: int) -> Da
 
     Three predicates, each doing its own job: the day range prunes partition
     folders, the time-key range (later time, smaller key) and the time range
-    are pushed into the Parquet reader. Negative times have no day, so their
-    partition is read only when the range reaches below zero.
+    are pushed into the Parquet reader. Negative times and those past the year
+    9999 have no day, so their partition is read only when the range reaches them.
     """
     start, stop = int(start), int(stop)
     table = read_layout(spark, path)
     if start > stop:
         return table.where(F.lit(False)).select(*POST_COLUMNS)
-    lo_day = utc_date(max(start, 0))
-    hi_day = utc_date(max(stop, 0))
+    lo_day, hi_day = (utc_date(min(max(t, 0), MAX_DAY_MS)) for t in (start, stop))
     days = (F.col("day") >= F.lit(lo_day)) & (F.col("day") <= F.lit(hi_day))
-    if start < 0:
+    if start < 0 or stop > MAX_DAY_MS:
         days = days | F.col("day").isNull()
     keys = F.lit(True)
     if start >= 0:

@@ -109,6 +109,10 @@ def read_table(
     return df.select(*[f.name for f in schema.fields])
 
 
+# Largest input that is dealt out anew before text work.
+SPREAD_MAX_BYTES = 2_000_000_000
+
+
 def scan_posts(
     spark: SparkSession,
     source: str,
@@ -136,16 +140,15 @@ def read_named(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def spread_small_input(df: DataFrame) -> DataFrame:
     """Spread a small input over the cluster before CPU-heavy text work.
 
-    A big table arrives as many file splits and is left as it is. A small
-    table stored as one file (one Parquet row group) would otherwise be
-    cleaned and matched by a single task; when the scan yields fewer
-    partitions than the cluster has cores, the rows are dealt round-robin
-    over that many partitions first. Call it after the cheap filters, so
-    only surviving rows move.
+    A small table stored as one file would otherwise be cleaned and matched by
+    a single task, so its rows are dealt round-robin over the cores first. An
+    input estimated at more than ``SPREAD_MAX_BYTES``, or stored in as many
+    files as there are cores, is left as it is. The estimate comes from the
+    optimizer, and no part of the plan runs for it. Call it after the cheap
+    filters, so only surviving rows move.
     """
-    if df.isStreaming:
-        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    if df.isStreaming or len(df.inputFiles()) >= cores:
         return df
-    return df.repartition(cores)
+    estimate = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return df.repartition(cores) if estimate <= SPREAD_MAX_BYTES else df

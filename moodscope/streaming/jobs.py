@@ -18,6 +18,8 @@ checkpoint, never taken from the data or recomputed per batch.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,14 +34,17 @@ from moodscope.plans.watchlist import counting_rows, with_range
 from moodscope.sources.layout import LAYOUT_SCHEMA, QUARANTINE_SCHEMA, layout_posts, split_incomplete
 from moodscope.sources.store import (
     append_atomically,
-    path_exists,
+    latest_version,
     read_append_table,
     read_latest_version,
     write_version,
 )
 from moodscope.sources.tables import POST_COLUMNS, POSTS_SCHEMA, TERM_RESULT_COLUMNS, TERM_RESULTS_SCHEMA
 
-RANGE_SCHEMA = T.StructType([T.StructField("start_ms", T.LongType()), T.StructField("stop_ms", T.LongType())])
+# Most files that one micro-batch adds to a day of the ingested table.
+FILES_PER_DAY = 4
+
+RANGE_SCHEMA = T.StructType().add("start_ms", T.LongType()).add("stop_ms", T.LongType()).add("stream", T.StringType())
 
 
 def read_post_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -57,14 +62,18 @@ def _run_available(writer, checkpoint: str) -> None:
         raise query.exception()
 
 
-def fixed_range(spark: SparkSession, folder: str, compute) -> tuple[int, int]:
-    """The stream's range, computed on first start and read back on restarts."""
-    path = f"{folder.rstrip('/')}/range"
-    if not path_exists(spark, path):
+def fixed_range(spark: SparkSession, folder: str, compute) -> tuple[int, int, str]:
+    """The stream's range and own id, set on first start and read back on restarts.
+
+    They are published whole or not at all, so a crash on the first start
+    leaves nothing that a restart would trip over.
+    """
+    path = f"{folder.rstrip('/')}/first_start"
+    if latest_version(spark, path) is None:
         start, stop = compute()
-        spark.createDataFrame([(int(start), int(stop))], RANGE_SCHEMA).coalesce(1).write.parquet(path)
-    row = spark.read.schema(RANGE_SCHEMA).parquet(path).first()
-    return int(row["start_ms"]), int(row["stop_ms"])
+        write_version(spark.createDataFrame([(int(start), int(stop), uuid.uuid4().hex)], RANGE_SCHEMA).coalesce(1), path, 1)
+    row = read_latest_version(spark, path, RANGE_SCHEMA).first()
+    return int(row["start_ms"]), int(row["stop_ms"]), row["stream"]
 
 
 # ---------------------------------------------------------------- ingest
@@ -86,7 +95,7 @@ def stream_ingest_posts(
     """
     good, bad = split_incomplete(read_post_stream(spark, source, max_files_per_trigger))
     _run_available(
-        layout_posts(good).writeStream.format("parquet").partitionBy("day").option("path", table),
+        layout_posts(good).repartition("day", F.pmod("post_id", F.lit(FILES_PER_DAY))).writeStream.format("parquet").partitionBy("day").option("path", table),
         f"{checkpoint_root.rstrip('/')}/table",
     )
     _run_available(
@@ -114,7 +123,7 @@ def stream_new_posts(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """The posts after the stored mark up to the clock, from a stream."""
-    start, stop = fixed_range(spark, checkpoint_root, lambda: resolve_range(term_results, default_start, now))
+    start, stop, _ = fixed_range(spark, checkpoint_root, lambda: resolve_range(term_results, default_start, now))
     rows = read_post_stream(spark, source, max_files_per_trigger).where(
         (F.col("post_timestamp") >= F.lit(start)) & (F.col("post_timestamp") <= F.lit(stop))
     )
@@ -214,13 +223,14 @@ def stream_track_terms(
     up to the clock, kept for the stream's life. Returns the stream's rows
     summed per term, which equal one batch run over the same range.
     """
-    start, stop = fixed_range(
+    start, stop, stream = fixed_range(
         spark,
         checkpoint_root,
         lambda: resolve_range(read_append_table(spark, results_table, TERM_RESULTS_SCHEMA), default_start, now),
     )
     if start > stop:
         return spark.createDataFrame([], TERM_RESULTS_SCHEMA)
+    tag = f"{tag}-{stream}"  # other streams may append to the same table
     terms = terms.checkpoint(eager=True)
     term_count, lengths = term_profile(terms)
 

@@ -41,7 +41,7 @@ def _random_posts(spark, n=400, seed=7):
         text = " ".join(rnd.choice(words) for _ in range(rnd.randrange(1, 5)))
         lang = rnd.choice(["en", "en", "en", "es", None])
         s = rnd.choice([-1, 0, 1, 1, None, 3])
-        rows.append((i, "u", text, t, s, lang, ts(t + delay)))
+        rows.append((i, "u", text, t, s, lang, ts(t + delay) + dt.timedelta(microseconds=rnd.choice([0, 500]))))
         if rnd.random() < 0.05:
             rows.append(rows[-1])
     return spark.createDataFrame(rows, POSTS_SCHEMA)
@@ -49,7 +49,7 @@ def _random_posts(spark, n=400, seed=7):
 
 def _brute_catch_up(posts, terms, mark, schedule):
     tl = [r["term"] for r in terms.collect()]
-    rows = posts.select(normalize_text_col("content").alias("c"), "post_timestamp", "sentiment", "language", F.unix_millis("crawled_at").alias("cr")).collect()
+    rows = posts.select(normalize_text_col("content").alias("c"), "post_timestamp", "sentiment", "language", F.unix_micros("crawled_at").alias("cr")).collect()
     out = []
     for k in range(1, schedule.runs + 1):
         c = schedule.clock(k)
@@ -57,7 +57,7 @@ def _brute_catch_up(posts, terms, mark, schedule):
         for r in rows:
             if r["c"] is None or r["sentiment"] is None or r["language"] != "en" or r["post_timestamp"] is None:
                 continue
-            if not (mark < r["post_timestamp"] <= c and r["cr"] <= c):
+            if not (mark < r["post_timestamp"] <= c and r["cr"] <= 1000 * c):
                 continue
             for t in tl:
                 if f" {t} " in f" {r['c']} " and r["c"] != t:
@@ -133,8 +133,11 @@ def test_odd_tables_run(spark):
     from moodscope.plans import watch_jobs
 
     odd = data_dir("odd")
-    assert watch_jobs.track_terms_job(spark, odd).count() >= 0
-    assert watch_jobs.term_history_rollup_job(spark, odd).count() >= 0
+    terms = {r.term for r in watch_jobs.load_terms_job(spark, odd).collect()}
+    found = [r.term for r in watch_jobs.track_terms_job(spark, odd).collect()]
+    assert len(set(found)) == len(found) and set(found) <= terms
+    stored = watch_jobs.term_history_rollup_job(spark, odd)
+    assert stored.count() == stored.select("term").distinct().count() > 0
 
 
 def test_one_pass_per_language_equals_separate_runs(spark, scratch):

@@ -42,7 +42,7 @@ def test_no_match_gives_zero_global_row_and_empty_windows(posts):
     rows = sentiment_search(posts, OPTS.with_(search_query="absent")).collect()
     assert len(rows) == 1 and rows[0]["window_end"] is None
     assert tuple(rows[0])[1:] == (0.0, 0, 0, 0, 0, 0.0, 0, 0.0)
-    report = json.loads(json_report(search_totals(posts, OPTS.with_(search_query="absent"))).first()["report"])
+    report = json.loads(json_report(search_totals(posts, OPTS.with_(search_query="absent")), 1000, 100).first()["report"])
     assert report["windows"] == {}
     assert report["global"]["polarity"] == 0.0 and report["global"]["matches"] == 0
 
@@ -53,7 +53,7 @@ def test_start_after_stop_counts_nothing(posts):
 
 
 def test_report_document(posts):
-    doc = json.loads(json_report(search_totals(posts, OPTS)).first()["report"])
+    doc = json.loads(json_report(search_totals(posts, OPTS), 1000, 100).first()["report"])
     assert list(doc) == ["global", "windows"]
     assert list(doc["windows"]) == ["1100", "1200", "1300"]
     assert list(doc["global"]) == [

@@ -69,14 +69,29 @@ def test_stream_track_terms_equals_batch_and_replay_adds_nothing(spark, scratch,
     table = f"{scratch}/results"
     got = SJ.stream_track_terms(spark, landing, terms, table, "en", 1000, 1250, f"{scratch}/ck", max_files_per_trigger=1)
     before = read_append_table(spark, table, TERM_RESULTS_SCHEMA).count()
+    tag = "stream-" + SJ.fixed_range(spark, f"{scratch}/ck", None)[2]
     batch0 = spark.read.schema(POSTS_SCHEMA).parquet(f"{landing}/part-1.parquet")
-    assert SJ.track_batch(batch0, 0, terms, "en", 1000, 1250, table, "stream") is not None
+    assert SJ.track_batch(batch0, 0, terms, "en", 1000, 1250, table, tag) is not None
     assert read_append_table(spark, table, TERM_RESULTS_SCHEMA).count() == before
     everything = spark.read.schema(POSTS_SCHEMA).parquet(landing)
     expected = track_terms(spark, everything, terms, f"{scratch}/batch", "en", 1000, 1250)
     assert _close(got, expected)
 
 
+def test_a_second_stream_on_the_same_table_returns_its_own_terms(spark, scratch, landing):
+    terms = load_terms(spark.createDataFrame([(1, "cafe")], "term_id long, term string"))
+    table = f"{scratch}/shared"
+    first = SJ.stream_track_terms(spark, landing, terms, table, "en", 1000, 1100, f"{scratch}/a").collect()
+    second = SJ.stream_track_terms(spark, landing, terms, table, "en", 1000, 1250, f"{scratch}/b").collect()
+    assert [r.term for r in first] == [r.term for r in second] == ["cafe"]
+    assert first[0].stop_timestamp < second[0].start_timestamp
+
+
+def test_a_crash_on_the_first_start_does_not_stop_a_restart(spark, scratch):
+    os.makedirs(f"{scratch}/crashed/first_start/_staging-0")  # what a write cut short leaves behind
+    assert SJ.fixed_range(spark, f"{scratch}/crashed", lambda: (5, 9))[:2] == (5, 9)
+
+
 def _close(a, b):
     ra, rb = collect_sorted(a), collect_sorted(b)
     return len(ra) == len(rb) and all(x[:5] == y[:5] and abs(x[5] - y[5]) < 1e-9 for x, y in zip(ra, rb))
@@ -88,4 +103,4 @@ def test_stream_new_posts_keeps_range_fixed(spark, scratch, landing):
     assert sorted(r["post_timestamp"] for r in got.collect()) == sorted(
         r[2] for r in GOLDEN_POSTS[:10] + GOLDEN_POSTS[:1] if r[2] is not None and 1000 <= r[2] <= 1100
     )
-    assert SJ.fixed_range(spark, f"{scratch}/ck", lambda: (0, 0)) == (1000, 1100)
+    assert SJ.fixed_range(spark, f"{scratch}/ck", lambda: (0, 0))[:2] == (1000, 1100)
