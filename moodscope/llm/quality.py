@@ -133,7 +133,7 @@ def _training_features(texts: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays(lists, names=["feature", "value"])
 
 
-def fit_quality(rows: DataFrame, epochs: int = 5, batch: int = 256, rate: float = 0.02, decay: float = 1e-5) -> FactorisationMachine:
+def fit_quality(rows: DataFrame, steps: int = 500, batch: int = 128, rate: float = 0.02, decay: float = 1e-5) -> FactorisationMachine:
     """Fits the machine to (text, label) rows, which must be few enough for the driver.
 
     With one class only, or without rows, every text scores nearly alike.
@@ -149,7 +149,7 @@ def fit_quality(rows: DataFrame, epochs: int = 5, batch: int = 256, rate: float
         return model
     spread = [np.zeros(N_FEATURES), np.zeros((N_FEATURES, RANK))]
     order = np.arange(len(y))
-    for _ in range(epochs):
+    for _ in range(-(-steps * batch // len(order))):  # small samples are gone through more often
         random.shuffle(order)
         for part in (order[k : k + batch] for k in range(0, len(order), batch)):
             lists = [own[0][k] for k in part]
