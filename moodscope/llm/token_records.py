@@ -30,6 +30,8 @@ from moodscope.llm.tokenizing import read_tokenizer, tokenizer_path, word_encode
 from moodscope.session import work_dir
 
 END_ID = 2
+# This job keeps more words than usual: encoding is nearly all of its work.
+KNOWN_WORDS = 600_000
 _BATCH = 256  # texts encoded at once, and index rows that leave together
 _INDEX = "doc_id bigint, part int, file string, offset bigint, length bigint, start_in_part bigint, n_tokens bigint"
 
@@ -79,7 +81,7 @@ def write_records(documents: DataFrame, folder: str, tokenizer: str, end_id: int
         part = TaskContext.get().partitionId()
         system, path = FileSystem.from_uri(folder)
         name = f"part-{part:06d}-{uuid.uuid4().hex}.records"
-        encoder, out, offset, start = word_encoder(definition), None, 0, 0
+        encoder, out, offset, start = word_encoder(definition, KNOWN_WORDS), None, 0, 0
         for batch in (b.slice(k, _BATCH) for b in batches for k in range(0, b.num_rows, _BATCH)):
             if out is None:
                 system.create_dir(path, recursive=True)

@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 
 # Words that a Python worker keeps, at about 200 bytes each. The words met after
 # that are encoded anew each time; they are rare ones, as frequent words come early.
-MAX_WORDS = 250_000
+MAX_WORDS = 150_000
 
 # White space around a space: its parts are not encoded one by one.
 _SPACE_RUN = re.compile(r"\s (?:\s|\Z)")
@@ -35,9 +35,9 @@ def read_tokenizer(path: str) -> str:
 
 
 @lru_cache(maxsize=1)
-def word_encoder(definition: str) -> WordEncoder:
+def word_encoder(definition: str, max_words: int = MAX_WORDS) -> WordEncoder:
     """The encoder of this Python worker for a tokenizer, kept from task to task."""
-    return WordEncoder(definition)
+    return WordEncoder(definition, max_words)
 
 
 class WordEncoder:

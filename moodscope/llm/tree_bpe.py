@@ -27,7 +27,7 @@ WINDOW_CHARS = 64
 # Words next to a cut that may be read otherwise without the text beyond it,
 # such as the parts of a contraction or of a special token.
 UNSURE_WORDS = 4
-_SLICE_CHARS = 1_000_000
+_SLICE_CHARS = 250_000
 _WORD_END = "</w>"
 
 
