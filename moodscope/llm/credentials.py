@@ -91,7 +91,7 @@ def find_credentials(
             F.filter("random", lambda r: ~F.exists("known", lambda k: (k["start"] < r["end"]) & (r["start"] < k["end"]))).alias("random"),
         )
         .checkpoint()
-    )
+    )
     candidates = scanned.select("row", "owner", "repository", F.inline(F.concat("known", "random")))
     used = salted_join(candidates, ownership(candidates), ["value"], salt_on=["row", "start"])
     live = F.col("owners") < copied_owners
@@ -106,7 +106,7 @@ def find_credentials(
     return scanned.join(judged, "row", "left").select(
         "doc_id", *counts, F.sha2(_listed(base), 256).alias("base_sha256"), _listed(every).alias("spans"),
         F.coalesce("n_live", F.lit(0)).alias("n_live"), F.coalesce("n_copied", F.lit(0)).alias("n_copied"),
-    )
+    )
 
 
 def credentials_job(spark: SparkSession, tables_dir: str) -> DataFrame:

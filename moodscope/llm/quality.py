@@ -33,7 +33,7 @@ _LEVELS = 12
 _SHARES = {
     "upper": b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", "digit": b"0123456789", "space": b" \t\r", "line": b"\n", "stop": b".,", "loud": b"!?",
     "sign": b"|#$%&*@^~<>=+_{}[]\\/", "quote": b"\"'()-:;",
-}
+}
 _CLASS = np.full(256, len(_SHARES), np.int64)
 for _k, _members in enumerate(_SHARES.values()):
     _CLASS[list(_members)] = _k
