@@ -88,6 +88,12 @@ def ngrams_col(text: Column, tokens: Column, lengths: list[int]) -> Column:
     return F.array_distinct(F.concat(*parts) if len(parts) > 1 else parts[0])
 
 
+def phrases_col(text: Column, max_words: int) -> Column:
+    """Distinct runs of one to ``max_words`` neighbouring words of cleaned text; none for empty text."""
+    runs = [F.regexp_extract_all(text, F.lit(_ngram_pattern(n)), 1) for n in range(2, max_words + 1)]
+    return F.array_distinct(F.concat(F.array_remove(F.split(text, " "), ""), *runs))
+
+
 def tag_terms(
     posts: DataFrame,
     terms: DataFrame,

@@ -32,7 +32,8 @@ PAIRS = [
     (watch_jobs, "late_posts"),
     (table_jobs, "layout_posts"), (table_jobs, "scan_time_range"), (table_jobs, "ingest_posts"),
     (insight_jobs, "term_top_author_share"), (insight_jobs, "language_label_audit"),
-    (insight_jobs, "term_first_seen"),
+    (insight_jobs, "term_first_seen"), (insight_jobs, "emerging_phrases"), (insight_jobs, "term_alerts"),
+    (insight_jobs, "sentiment_drivers"),
 ]
 
 
