@@ -37,7 +37,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if not sc.master.startswith("local"):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder "
-            "(HDFS, object store) before running jobs that write state"
+            "(such as one on HDFS) before running jobs that write state"
         )
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="moodscope-ckpt-"))
     return sc.getCheckpointDir()

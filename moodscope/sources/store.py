@@ -12,8 +12,10 @@ Two layouts over Parquet, both safe for readers while a writer runs:
   readers take the highest version, so a job never overwrites files it is
   still reading.
 
-The rename goes through the Hadoop FileSystem of the path, which is atomic
-for a directory on HDFS and local disks.
+The rename refuses an existing target, so of two jobs that publish the same
+version the second one fails and can start over from the new version. It is
+atomic on HDFS and local disks, where these tables must lie; object stores have
+no such rename.
 """
 
 from __future__ import annotations
@@ -58,12 +60,15 @@ def _remove_own(spark: SparkSession, path: str) -> None:
 
 
 def _publish(spark: SparkSession, staging: str, final: str) -> None:
+    """Renames a staged folder; an error if ``final`` exists, also if another job has just made it."""
     fs, src = _fs(spark, staging)
-    dst = _path(spark, final)
-    if fs.exists(dst):
-        raise RuntimeError(f"refusing to publish over an existing folder: {final}")
-    if not fs.rename(src, dst):
-        raise RuntimeError(f"could not publish {staging} as {final}")
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    no_options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 0)
+    context = hadoop.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    try:
+        context.rename(fs.makeQualified(src), fs.makeQualified(_path(spark, final)), no_options)
+    except Exception as error:
+        raise RuntimeError(f"could not publish {staging} as {final}; it may exist already") from error
 
 
 def new_commit_id() -> str:

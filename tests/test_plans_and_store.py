@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from moodscope.functions.timecols import salt_col, time_key_col
+from moodscope.sources import store
 from moodscope.plans import search_jobs, table_jobs, watch_jobs
 from moodscope.sources.store import (
     append_atomically,
@@ -144,3 +145,21 @@ def test_layout_write_spreads_a_group_of_copies(spark, scratch):
     table = read_layout(spark, path)
     assert table.count() == 4000 + 198
     assert table.where("post_id = 1").count() == 4000
+
+
+def test_second_writer_of_a_version_fails(spark, scratch, monkeypatch):
+    """Both jobs start from the same version; the slower one must not add to, hide or replace the other's."""
+    table, rows = f"{scratch}/counts", "term string, times bigint"
+    store.write_new_version(spark.createDataFrame([("a", 1)], rows), table)
+    publish = store._publish
+
+    def publish_after_another(session, staging, final):
+        monkeypatch.setattr(store, "_publish", publish)
+        store.write_new_version(spark.createDataFrame([("a", 2)], rows), table)
+        publish(session, staging, final)
+
+    monkeypatch.setattr(store, "_publish", publish_after_another)
+    with pytest.raises(RuntimeError, match="exist"):
+        store.write_new_version(spark.createDataFrame([("a", 3)], rows), table)
+    assert [tuple(r) for r in store.read_latest_version(spark, table, SEARCH_COUNTS_SCHEMA).collect()] == [("a", 2)]
+    assert store.latest_version(spark, table) == 2
