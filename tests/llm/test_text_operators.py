@@ -130,6 +130,14 @@ def test_strict_personal_data_equals_the_plain_patterns():
     assert [text[a:b] for a, _, b in personal_data.strict_spans(text)] == ["4111 1111 1111 1111", "+1 (555) 010-9999", "10.0.0.255"]
 
 
+def test_a_common_format_leaves_room_for_the_other_kinds(spark):
+    # Made-up phone numbers of one format, more than the whole sample holds, and a few addresses.
+    texts = [f"w{k} +1 (555) 010-{k:04d}" for k in range(600)] + [f"w{k} someone{k}@example.com" for k in range(20)]
+    rows = personal_data._sample(_docs(spark, texts), 400).to_pylist()
+    kinds = [row["features"][:4].index(1) for row in rows if row["strict"]]
+    assert (kinds.count(0), kinds.count(3)) == (20, 50)
+
+
 def test_copied_examples_are_told_from_live_credentials(spark):
     # Made-up credentials.
     example, own = "Zx81Qp4mWv7Lk2Rt9Bn3", "Hy62Tr8nCd5Jm1Gs4Vw7"
