@@ -132,12 +132,22 @@ def test_strict_personal_data_equals_the_plain_patterns():
 
 def test_a_common_format_leaves_room_for_the_other_kinds(spark):
     # Made-up phone numbers of one format, more than the whole sample holds, and a few addresses.
-    texts = [f"w{k} +1 (555) 010-{k:04d}" for k in range(600)] + [f"w{k} someone{k}@example.com" for k in range(20)]
+    texts = [f"w{k} +1 (555) 010-{k:04d}" for k in range(600)] + [f"w{k} someone{k}@example.com" for k in range(5)]
     rows = personal_data._sample(_docs(spark, texts), 400).to_pylist()
-    kinds = [row["features"][:4].index(1) for row in rows if row["strict"]]
+    kinds = [row["features"][:4].index(1) for row in rows if row["wanted"]]
     assert (kinds.count(0), kinds.count(3)) == (20, 50)
 
 
+def test_looser_personal_data_is_found_and_dates_are_not(spark):
+    # Made-up addresses and numbers; looser phone numbers are as common as strict ones.
+    texts = [f"w{k} +1 (555) 010-{k:04d} or 555-010-{k:04d} and someone{k}@mail.example.com" for k in range(200)]
+    model = personal_data.fit_personal_data(_docs(spark, texts))
+    looser = ["Call 555-010-9999 now", "or 1 555 010 9999.", "jane.doe (at) mail.example.com. Then", "jane [at] example [dot] com"]
+    assert [model._redacted(t) for t in looser] == ["Call <PHONE> now", "or <PHONE>.", "<EMAIL>. Then", "<EMAIL>"]
+    for text in ("on 2024-01-31 we", "on 31.01.2024 we", "order 5550109999", "sum 12.500.000", "see me (at) home", "4111111111111112"):
+        assert model._redacted(text) == text
+
+
 def test_copied_examples_are_told_from_live_credentials(spark):
     # Made-up credentials.
     example, own = "Zx81Qp4mWv7Lk2Rt9Bn3", "Hy62Tr8nCd5Jm1Gs4Vw7"
