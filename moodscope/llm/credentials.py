@@ -2,10 +2,10 @@
 
 A key pasted from a tutorial shows up in the repositories of many owners, a
 real one only where its owner put it. So each candidate value is hashed, and
-the distinct repositories and owners that hold it are counted over the whole
-corpus. Values of a single owner look live. Candidates in a known format are
-always reported; long random-looking words without one are reported only if
-they belong to a single owner.
+the independent owners that hold it are counted over the whole corpus. An owner
+who merely has a copy of another one's document is not independent: a live key
+stays live however often its document is copied. Candidates are always
+reported, those that many owners hold as copied examples.
 
 Everything runs in Spark's own functions.
 """
@@ -20,8 +20,8 @@ from moodscope.operators.skew import salted_join
 from moodscope.session import checkpoint_dir
 
 KINDS = ("assign", "access", "hex", "random")
-# From this many owners on, a value is an example that was copied.
-COPIED_OWNERS = 2
+# From this many independent owners on, a value is an example that was copied.
+COPIED_OWNERS = 5
 
 # Pattern of each kind, the group that holds the secret value, and its least length.
 _PATTERNS = (
@@ -64,47 +64,66 @@ def _listed(spans: Column) -> Column:
     return F.array_join(F.transform(F.array_sort(spans), lambda s: F.concat_ws(":", kinds[s["kind"]], s["start"], s["end"])), ",")
 
 
+def _sketch(text: Column) -> Column:
+    """The least and the greatest hash of three words in a row; near copies of a text share one of them at least."""
+
+    def hashes(words: Column) -> Column:
+        return F.transform(words, lambda word, k: F.xxhash64(word, F.get(words, k + 1), F.get(words, k + 2)))
+
+    # Each array of one element binds its value to a name, so that it is computed once.
+    words = F.array(F.split(text, r"\s+"))
+    return F.transform(F.transform(words, hashes), lambda h: F.struct(F.array_min(h).alias("least"), F.array_max(h).alias("most")))[0]
+
+
 def ownership(candidates: DataFrame) -> DataFrame:
-    """(value, repositories, owners): how many distinct ones hold each value of (value, repository, owner)."""
-    by_owner = candidates.select("value", "owner", "repository").distinct().groupBy("value", "owner").agg(F.count("*").alias("n"))
-    return by_owner.groupBy("value").agg(F.sum("n").alias("repositories"), F.count("*").alias("owners"))
+    """(value, owners): how many independent owners hold each value of (value, owner, least, most).
+
+    Documents that share ``least`` or ``most`` are copies, and count for the
+    smallest owner among them only.
+    """
+    held = candidates.groupBy("value", "least", "most").agg(F.min("owner").alias("owner")).checkpoint()
+    first = held
+    for side in ("least", "most"):
+        smallest = held.groupBy("value", side).agg(F.min("owner").alias(f"first_{side}"))
+        first = salted_join(first, smallest, ["value", side], buckets=8)
+    original = (F.col("owner") == F.col("first_least")) & (F.col("owner") == F.col("first_most"))
+    return first.where(original).select("value", "owner").distinct().groupBy("value").agg(F.count("*").alias("owners"))
 
 
-def find_credentials(
-    documents: DataFrame, owner: str = "source", repository: str = "doc_id", copied_owners: int = COPIED_OWNERS
-) -> DataFrame:
+def find_credentials(documents: DataFrame, owner: str = "source", copied_owners: int = COPIED_OWNERS) -> DataFrame:
     """Credentials in every document.
 
     Returns doc_id, the number of spans in each known format, base_sha256 (a
     digest of the list of these spans), spans (all of them, as
-    ``kind:start:end`` in code points, end exclusive), and how many look live
-    or are copied examples. Null and empty texts have none. A null owner or
-    repository counts as one of its own. Repeated rows stay.
+    ``kind:start:end`` in code points, end exclusive), copied (those of them
+    that are copied examples), and how many look live or are copied examples.
+    Null and empty texts have none. A null owner counts as one of its own.
+    Repeated rows stay.
     """
     checkpoint_dir(documents.sparkSession)
     text = F.coalesce("text", F.lit(""))
     known = F.concat(*(_spans(text, k) for k in range(3)))
     scanned = (
-        documents.select("doc_id", F.col(owner).alias("owner"), F.col(repository).alias("repository"), known.alias("known"), _spans(text, 3).alias("random"))
+        documents.select("doc_id", F.xxhash64(owner).alias("owner"), text.alias("text"), known.alias("known"), _spans(text, 3).alias("random"))
         .select(
-            F.monotonically_increasing_id().alias("row"), "doc_id", "owner", "repository", "known",
+            F.monotonically_increasing_id().alias("row"), "doc_id", "owner", "known",
             F.filter("random", lambda r: ~F.exists("known", lambda k: (k["start"] < r["end"]) & (r["start"] < k["end"]))).alias("random"),
+            F.when((F.size("known") > 0) | (F.size("random") > 0), _sketch(F.col("text"))).alias("sketch"),
         )
         .checkpoint()
     )
-    candidates = scanned.select("row", "owner", "repository", F.inline(F.concat("known", "random")))
-    used = salted_join(candidates, ownership(candidates), ["value"], salt_on=["row", "start"])
+    candidates = scanned.select("row", "owner", "sketch.*", F.inline(F.concat("known", "random")))
+    used = salted_join(candidates.drop("owner", "least", "most"), ownership(candidates), ["value"], salt_on=["row", "start"])
     live = F.col("owners") < copied_owners
     judged = used.groupBy("row").agg(
         F.count_if(live).alias("n_live"),
         F.count_if(~live).alias("n_copied"),
-        F.collect_list(F.when(live & (F.col("kind") == 3), F.struct("start", "kind", "end", "value"))).alias("added"),
+        F.collect_list(F.when(~live, F.struct("start", "kind", "end", "value"))).alias("copied"),
     )
-    base = F.transform("known", lambda s: F.struct(s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end"), s["value"].alias("value")))
     counts = [F.size(F.filter("known", lambda s, k=k: s["kind"] == k)).cast("bigint").alias(f"n_{KINDS[k]}") for k in range(3)]
-    every = F.when(F.col("added").isNull(), base).otherwise(F.concat(base, "added"))
     return scanned.join(judged, "row", "left").select(
-        "doc_id", *counts, F.sha2(_listed(base), 256).alias("base_sha256"), _listed(every).alias("spans"),
+        "doc_id", *counts, F.sha2(_listed(F.col("known")), 256).alias("base_sha256"), _listed(F.concat("known", "random")).alias("spans"),
+        F.coalesce(_listed(F.col("copied")), F.lit("")).alias("copied"),
         F.coalesce("n_live", F.lit(0)).alias("n_live"), F.coalesce("n_copied", F.lit(0)).alias("n_copied"),
     )
 

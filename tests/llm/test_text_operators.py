@@ -149,14 +149,18 @@ def test_looser_personal_data_is_found_and_dates_are_not(spark):
 
 
 def test_copied_examples_are_told_from_live_credentials(spark):
-    # Made-up credentials.
-    example, own = "Zx81Qp4mWv7Lk2Rt9Bn3", "Hy62Tr8nCd5Jm1Gs4Vw7"
-    texts = [f"key {example} here", f"use {example}", f"mine is {own}", "password = 'hunter2hunter2'"]
-    found = {r.doc_id: r for r in credentials.find_credentials(_docs(spark, texts, {0: "a", 1: "b"})).collect()}
-    assert (found[0].spans, found[0].n_copied) == ("", 1)
-    assert (found[2].spans, found[2].n_live) == ("random:8:28", 1)
-    assert (found[3].spans, found[3].n_assign) == ("assign:0:26", 1)
-    assert found[3].base_sha256 == hashlib.sha256(b"assign:0:26").hexdigest()
+    # Made-up credentials, in unrelated texts and in copies of one text.
+    example, own, rng = "Zx81Qp4mWv7Lk2Rt9Bn3", "Hy62Tr8nCd5Jm1Gs4Vw7", random.Random(10)
+    words = [[f"w{rng.randrange(900)}" for _ in range(80)] for _ in range(7)]
+    texts = [f"key {example} {' '.join(w)}" for w in words[:6]]
+    texts += [f"mine {own} {' '.join([*words[6][:k], 'edited', *words[6][k:]])}" for k in (10, 20, 30, 30, 30, 30)]
+    texts += ["password = 'hunter2hunter2'"]
+    found = {r.doc_id: r for r in credentials.find_credentials(_docs(spark, texts, {k: f"owner{k}" for k in range(12)})).collect()}
+    for k in range(6):
+        assert (found[k].spans, found[k].copied, found[k].n_live, found[k].n_copied) == ("random:4:24", "random:4:24", 0, 1)
+        assert (found[k + 6].spans, found[k + 6].copied, found[k + 6].n_live, found[k + 6].n_copied) == ("random:5:25", "", 1, 0)
+    assert (found[12].spans, found[12].n_assign, found[12].n_live) == ("assign:0:26", 1, 1)
+    assert found[12].base_sha256 == hashlib.sha256(b"assign:0:26").hexdigest()
 
 
 def test_tree_encoding_equals_the_library():
