@@ -18,7 +18,7 @@ from moodscope.llm.personal_data import fit_personal_data
 from moodscope.llm.tokenizing import read_tokenizer, tokenizer_path
 from moodscope.llm.toxicity import fit_toxicity
 from moodscope.llm.tree_bpe import encode_column
-from moodscope.session import work_dir
+from moodscope.session import checkpoint_dir, work_dir
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -29,10 +29,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near copies, once; rows without an id go."""
+    """Keeps one document of each group of near copies, whatever the ids: they may be missing or repeated."""
     small_batches(spark)
-    first = near_duplicates(docs).where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    checkpoint_dir(spark)
+    # Written out, so that every later read sees the same numbers.
+    numbered = docs.withColumn("_row", F.monotonically_increasing_id()).checkpoint()
+    first = near_duplicates(numbered.select(F.col("_row").alias("doc_id"), "text")).where(F.col("doc_id") == F.col("component_id"))
+    return numbered.join(first.select(F.col("doc_id").alias("_row")), "_row", "left_semi").drop("_row")
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from moodscope.llm import credentials, decontaminate, fuzzy_dedup, personal_data, quality, sharding, token_records, toxicity, tree_bpe
 from moodscope.llm.simhash import simhash
 from moodscope.llm.tokenizing import read_tokenizer, tokenizer_path, word_encoder
@@ -109,6 +110,15 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert [got[k] for k in range(len(texts))] == root and 40 <= len(set(root)) < 200
 
 
+def test_dropping_near_copies_keeps_documents_without_an_id_of_their_own(spark):
+    rng = random.Random(9)
+    texts = [" ".join(f"w{rng.randrange(500)}" for _ in range(120)) for _ in range(6)]
+    rows = [(None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (7, texts[0]), (8, texts[4]), (9, texts[4]), (10, texts[5])]
+    kept = corpus_pipeline.drop_near_copies(spark, spark.createDataFrame(rows, "doc_id bigint, text string"), "")
+    assert kept.columns == ["doc_id", "text"]
+    assert sorted(r.text for r in kept.collect()) == sorted(texts)
+
+
 def test_passages_are_found_with_small_edits_and_fragments_are_not(spark):
     item = " ".join(f"word{k}" for k in range(60))
     edited = item.replace("word30", "other")
