@@ -147,19 +147,19 @@ class BenchmarkIndex:
         return [{"item": k, "similarity": s, "first_word": at} for k, (s, at) in sorted(best.items())]
 
     def leaks(self, text: Column) -> Column:
-        """Column with the items that ``text`` contains; an empty array for clean, empty and null texts."""
+        """Column with the items that ``text`` contains, in whatever case; an empty array for clean, empty and null texts."""
 
         @F.arrow_udf(_LEAKS)
         def leaks(texts: pa.Array) -> pa.Array:
             kind = pa.list_(pa.struct([("item", pa.int32()), ("similarity", pa.float64()), ("first_word", pa.int64())]))
             return pa.array(self.search(texts), kind)
 
-        return leaks(text)
+        return leaks(F.lower(text))
 
 
 def benchmark_passes(benchmark: DataFrame, pass_bytes: int = PASS_BYTES) -> Iterator[tuple[list, BenchmarkIndex]]:
-    """(item ids, index) of parts of the benchmark with about ``pass_bytes`` of text each."""
-    items = benchmark.select("item_id", "text").where(F.col("text").isNotNull())
+    """(item ids, index) of parts of the benchmark with about ``pass_bytes`` of text each, in lower case."""
+    items = benchmark.select("item_id", F.lower("text").alias("text")).where(F.col("text").isNotNull())
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     passes = -(-total // pass_bytes)
     for k in range(passes):

@@ -129,6 +129,13 @@ def test_passages_are_found_with_small_edits_and_fragments_are_not(spark):
     assert found == {0: ("a", 1.0, 80), 1: ("a", 1.0, 80), 2: ("a", round(51 / 61, 3), 80)}
 
 
+def test_passages_are_found_in_capitals_with_accents(spark):
+    item = " ".join(f"été{k} über{k} señor{k}" for k in range(20))
+    benchmark = spark.createDataFrame([("a", item)], "item_id string, text string")
+    found = decontaminate.find_leaks(_docs(spark, [item.upper(), item]), benchmark).collect()
+    assert sorted((r.doc_id, r.similarity) for r in found) == [(0, 1.0), (1, 1.0)]
+
+
 def test_strict_personal_data_equals_the_plain_patterns():
     rng = random.Random(5)
     email = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
