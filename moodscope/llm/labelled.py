@@ -21,7 +21,7 @@ def training_rows(
 
     Beyond that bound the rows are a random sample, the same one each time,
     because rows are taken in the order of a hash of their id. Rows without
-    text or label are left out.
+    text or label are left out, and of several texts under one id one is taken.
     """
     chosen = (
         labels.select("doc_id", F.col(label).cast("int").alias("_label"))
@@ -34,5 +34,8 @@ def training_rows(
         documents.select("doc_id", "text")
         .where(F.col("text").isNotNull())
         .join(F.broadcast(chosen), "doc_id")
+        .groupBy("doc_id", "_label")
+        .agg(F.min_by("text", F.xxhash64("text")).alias("text"))
+        .orderBy(F.xxhash64("doc_id"), "doc_id")
         .select("text", F.col("_label").alias("label"))
     )

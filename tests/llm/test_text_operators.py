@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from moodscope.llm import credentials, decontaminate, fuzzy_dedup, personal_data, quality, sharding, token_records, toxicity, tree_bpe
+from moodscope.llm import credentials, decontaminate, fuzzy_dedup, labelled, personal_data, quality, sharding, token_records, toxicity, tree_bpe
 from moodscope.llm.simhash import simhash
 from moodscope.llm.tokenizing import read_tokenizer, tokenizer_path, word_encoder
 from moodscope.session import work_dir
@@ -59,6 +59,14 @@ def test_every_operator_takes_odd_and_empty_tables(spark, odd):
     assert decontaminate.drop_contaminated(odd, benchmark).count() == len(ODD) - 1
 
 
+def test_a_repeated_id_gives_one_row_to_learn_from(spark):
+    ids = [k for k in range(20) if zlib.crc32(str(k).encode()) % 5][:3]  # none of them held out
+    documents = spark.createDataFrame([(ids[0], f"text {k}") for k in range(50)] + [(ids[1], "b"), (ids[2], None)], "doc_id bigint, text string")
+    labels = spark.createDataFrame([(k, 1) for k in ids], "doc_id bigint, toxic int")
+    rows = [r.text for r in labelled.training_rows(documents, labels, "toxic", 3).collect()]
+    assert len(rows) == 2 and "b" in rows
+
+
 def test_counterfactual_penalty_moves_weight_off_group_names(spark):
     # Made-up sentences in which one group is named mostly in toxic texts.
     rows = [(f"muslim people are scum {k % 7}", 1) for k in range(40)] + [(f"nice christian people {k % 5} here", 0) for k in range(40)]
