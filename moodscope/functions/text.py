@@ -34,6 +34,10 @@ LOWER = "abcdefghijklmnñopqrstuvwxyz"
 # then a path that may hold spaces (so it swallows the following words).
 URL_PATTERN = r"(?:https?://)?[0-9a-z.-]+\.[a-z.]{2,6}[/0-9a-z_ .-]*"
 
+# The same matches in linear time: without a scheme, a host is only tried from its
+# first character on. Any match from a later one would also succeed from there.
+_URL_LINEAR = URL_PATTERN.replace("(?:https?://)?", r"(?:https?://|(?<![0-9a-z.-]))")
+
 # The thirteen punctuation characters replaced by a space.
 PUNCTUATION = ".,/:;()#?¿!¡'"
 
@@ -86,7 +90,7 @@ def lowercase_ascii_col(c: Column | str) -> Column:
 
 
 def strip_urls_col(c: Column | str) -> Column:
-    return F.regexp_replace(_col(c), URL_PATTERN, " ")
+    return F.regexp_replace(_col(c), _URL_LINEAR, " ")
 
 
 def strip_punctuation_col(c: Column | str) -> Column:
@@ -108,7 +112,7 @@ def _strip_urls_if_dotted(text: Column) -> Column:
     The check is a plain substring search; it spares the backtracking URL
     scan for the posts that cannot contain one, with the same result.
     """
-    return F.when(F.instr(text, ".") > 0, F.regexp_replace(text, URL_PATTERN, " ")).otherwise(text)
+    return F.when(F.instr(text, ".") > 0, F.regexp_replace(text, _URL_LINEAR, " ")).otherwise(text)
 
 
 def normalize_text_col(c: Column | str) -> Column:

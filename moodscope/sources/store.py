@@ -116,7 +116,8 @@ def append_commits_in_order(df: DataFrame, table: str, commit_col: str = COMMIT_
     therefore be of bounded size (a run's rows: at most one per term). Then
     each commit folder is published with its own rename, in ascending id
     order, so every commit is all-or-nothing and a reader (or a restarted
-    job) sees a prefix of them.
+    job) sees a prefix of them. Commits that the table has already are left
+    out; one that another job publishes in the meantime is an error.
     """
     spark = df.sparkSession
     staging = f"{table.rstrip('/')}/_staging-{uuid.uuid4().hex}"
@@ -126,14 +127,11 @@ def append_commits_in_order(df: DataFrame, table: str, commit_col: str = COMMIT_
         staged.repartition(COMMIT_COLUMN).write.mode("errorifexists").partitionBy(COMMIT_COLUMN).parquet(staging)
         prefix = f"{COMMIT_COLUMN}="
         ids = sorted(n[len(prefix):] for n in _list_children(spark, staging) if n.startswith(prefix))
-        fs, _ = _fs(spark, table)
+        done = set(committed_ids(spark, table))
         for cid in ids:
-            final = _path(spark, f"{table.rstrip('/')}/{COMMIT_COLUMN}={cid}")
-            if fs.exists(final):
-                continue
-            if not fs.rename(_path(spark, f"{staging}/{COMMIT_COLUMN}={cid}"), final):
-                raise RuntimeError(f"could not publish commit {cid} of {table}")
-            published.append(cid)
+            if cid not in done:
+                _publish(spark, f"{staging}/{COMMIT_COLUMN}={cid}", f"{table.rstrip('/')}/{COMMIT_COLUMN}={cid}")
+                published.append(cid)
     finally:
         _remove_own(spark, staging)
     return published

@@ -147,8 +147,10 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     optimizer, and no part of the plan runs for it. Call it after the cheap
     filters, so only surviving rows move.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.isStreaming or len(df.inputFiles()) >= cores:
+    if df.isStreaming:
         return df
     estimate = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return df.repartition(cores) if estimate <= SPREAD_MAX_BYTES else df
+    if estimate > SPREAD_MAX_BYTES:  # also spares the driver a list of very many files
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df if len(df.inputFiles()) >= cores else df.repartition(cores)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from conftest import data_dir
 from moodscope.functions.timecols import salt_col, time_key_col
@@ -163,3 +164,15 @@ def test_second_writer_of_a_version_fails(spark, scratch, monkeypatch):
         store.write_new_version(spark.createDataFrame([("a", 3)], rows), table)
     assert [tuple(r) for r in store.read_latest_version(spark, table, SEARCH_COUNTS_SCHEMA).collect()] == [("a", 2)]
     assert store.latest_version(spark, table) == 2
+
+
+def test_second_publisher_of_a_run_fails(spark, scratch, monkeypatch):
+    rows = spark.createDataFrame([(1, "a-run"), (2, "b-run")], "v int, commit string")
+    table, committed = f"{scratch}/runs", store.committed_ids
+    assert store.append_commits_in_order(rows, table) == ["a-run", "b-run"]
+    assert store.append_commits_in_order(rows, table) == []
+    monkeypatch.setattr(store, "committed_ids", lambda *_: [])  # as seen just before another job publishes
+    with pytest.raises(RuntimeError, match="could not publish"):
+        store.append_commits_in_order(rows, table)
+    monkeypatch.setattr(store, "committed_ids", committed)
+    assert store.read_append_table(spark, table, T.StructType().add("v", T.IntegerType())).count() == 2

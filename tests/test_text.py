@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import random
+import re
+import time
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -79,3 +83,18 @@ def test_content_cleaning_is_idempotent_and_clean(spark, texts):
         assert c == c2
         assert all(ch in "abcdefghijklmnopqrstuvwxyz0123456789_ " for ch in c)
         assert not c.startswith(" ") and not c.endswith(" ") and "  " not in c
+
+
+def test_urls_are_stripped_as_the_plain_pattern_states(spark):
+    random.seed(11)
+    parts = ["http://", "https://", "http", "a", "b9", ".", "..", "-", "/", ":", " ", "_", "é", "co", "com", "x" * 9]
+    texts = ["".join(random.choices(parts, k=random.randint(1, 14))) for _ in range(4000)]
+    assert _clean(spark, texts, T.strip_urls_col) == [re.sub(T.URL_PATTERN, " ", t) for t in texts]
+
+
+def test_long_unbroken_text_is_cleaned_in_linear_time(spark):
+    long = ["a" * 1_000_000 + " . b", "a-" * 500_000 + " ..", "http" * 250_000 + " ."]
+    _clean(spark, long[:1], T.normalize_text_col)
+    start = time.monotonic()
+    assert [t[-3:] for t in _clean(spark, long, T.normalize_text_col)] == ["a b", "a a", "ttp"]
+    assert time.monotonic() - start < 10
