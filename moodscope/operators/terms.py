@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from moodscope.functions.metrics import polarity
 from moodscope.functions.text import normalize_text_col
+from moodscope.operators.bloom import drop_unmatched
 from moodscope.operators.skew import DEFAULT_SALT_BUCKETS, bounded_join
 from moodscope.sources.tables import POST_COLUMNS, spread_small_input
 
@@ -108,9 +109,9 @@ def tag_terms(
     ``lengths`` (the terms' word counts) and ``term_count`` are looked up in
     one small aggregate when not given; a stream passes them once for all
     its micro-batches. Up to ``broadcast_max`` (default BROADCAST_MAX_TERMS)
-    terms are broadcast, so the n-grams never leave their task; a longer list
-    is joined by a salted shuffle on the n-gram, so a hot n-gram spreads over
-    ``salt_buckets`` tasks.
+    terms are broadcast, so the n-grams never leave their task. With a longer list
+    a Bloom filter drops the n-grams that are no terms. Only the others are
+    shuffled, with salt, so a hot n-gram spreads over ``salt_buckets`` tasks.
     """
     keep = list(keep or TAG_COLUMNS)
     if lengths is None or term_count is None:
@@ -123,6 +124,8 @@ def tag_terms(
     )
     if broadcast_max is None:
         broadcast_max = BROADCAST_MAX_TERMS
+    if term_count > broadcast_max:
+        grams = drop_unmatched(grams, terms, "term", term_count)
     joined = bounded_join(grams, terms.select("term"), ["term"], "inner", term_count, broadcast_max, salt_buckets)
     return joined.select(*_order(keep))
 

@@ -12,7 +12,7 @@ import math
 import pytest
 
 from conftest import data_dir
-from moodscope.plans import insight_jobs, search_jobs, table_jobs, watch_jobs
+from moodscope.plans import insight_jobs, opinion_jobs, search_jobs, table_jobs, watch_jobs
 
 PAIRS = [
     (search_jobs, "scan_posts"), (search_jobs, "complete_posts"), (search_jobs, "filter_language"),
@@ -33,7 +33,7 @@ PAIRS = [
     (table_jobs, "layout_posts"), (table_jobs, "scan_time_range"), (table_jobs, "ingest_posts"),
     (insight_jobs, "term_top_author_share"), (insight_jobs, "language_label_audit"),
     (insight_jobs, "term_first_seen"), (insight_jobs, "emerging_phrases"), (insight_jobs, "term_alerts"),
-    (insight_jobs, "sentiment_drivers"),
+    (insight_jobs, "sentiment_drivers"), (opinion_jobs, "point_in_time_scores"),
 ]
 
 
