@@ -15,6 +15,7 @@ BITS_PER_KEY = 10
 MAX_BITS = 1 << 29  # 64 MB
 BITMAP_BITS = 32768  # the size of Spark's bitmap aggregates
 _PROBES = 3
+MAX_FLAGS = 1 << 20
 
 
 def _places(key: Column) -> list[Column]:
@@ -46,3 +47,21 @@ def drop_unmatched(rows: DataFrame, keys: DataFrame, on: str, key_count: int) ->
     for found in may_match:
         met = met.where(found)
     return met.select(*rows.columns)
+
+
+def key_flags(keys: DataFrame, on: str, key_count: int) -> bytes:
+    """One byte for each hash value, set if a key has it: a filter small enough to be part of an expression.
+
+    It has 16 bytes a key, up to ``MAX_FLAGS``; more keys than that make it less selective.
+    """
+    flags = bytearray(min(MAX_FLAGS, 1 << max(10, (16 * key_count).bit_length())))
+    places = F.crc32(F.col(on).cast("binary")) % len(flags)
+    for row in keys.select(places.alias("place")).distinct().toLocalIterator():
+        flags[row.place] = 1
+    return bytes(flags)
+
+
+def is_flagged(value: Column, flags: bytes) -> Column:
+    """True for every key noted in ``flags``, and for few other values."""
+    place = (F.crc32(value.cast("binary")) % len(flags)).cast("int")
+    return F.substring(F.lit(flags), place + 1, F.lit(1)) == F.lit(b"\x01")

@@ -33,7 +33,7 @@ PAIRS = [
     (table_jobs, "layout_posts"), (table_jobs, "scan_time_range"), (table_jobs, "ingest_posts"),
     (insight_jobs, "term_top_author_share"), (insight_jobs, "language_label_audit"),
     (insight_jobs, "term_first_seen"), (insight_jobs, "emerging_phrases"), (insight_jobs, "term_alerts"),
-    (insight_jobs, "sentiment_drivers"), (opinion_jobs, "point_in_time_scores"),
+    (insight_jobs, "sentiment_drivers"), (opinion_jobs, "point_in_time_scores"), (opinion_jobs, "stream_corrected_scores"),
 ]
 
 

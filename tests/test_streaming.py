@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+import random
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -10,6 +12,7 @@ import pytest
 
 from conftest import collect_sorted, make_posts
 from golden import GOLDEN_POSTS, GOLDEN_TERMS
+from moodscope.operators.filters import dedupe_posts
 from moodscope.operators.terms import load_terms
 from moodscope.plans.search import sentiment_search
 from moodscope.plans.options import SearchOptions
@@ -18,6 +21,7 @@ from moodscope.sources.layout import ingest_posts, read_quarantine
 from moodscope.sources.store import read_append_table
 from moodscope.sources.tables import POSTS_SCHEMA, TERM_RESULTS_SCHEMA
 from moodscope.streaming import jobs as SJ
+from moodscope.streaming.corrections import stream_corrected_scores
 
 
 def _land(spark, folder, rows, name):
@@ -104,3 +108,27 @@ def test_stream_new_posts_keeps_range_fixed(spark, scratch, landing):
         r[2] for r in GOLDEN_POSTS[:10] + GOLDEN_POSTS[:1] if r[2] is not None and 1000 <= r[2] <= 1100
     )
     assert SJ.fixed_range(spark, f"{scratch}/ck", lambda: (0, 0))[:2] == (1000, 1100)
+
+
+def test_corrected_scores_equal_a_run_over_the_latest_copies(spark, scratch):
+    """Copies made up for the test come in any order, with restarts; some take their post back."""
+    random.seed(7)
+    texts = ["the cafe", "new york cafe", "new york is new", "tea", "cafe", None]
+    copies = [
+        (k % 40, f"u{k}", random.choice(texts), random.choice([1100, 1200, 9000, None]), random.choice([-1, 0, 1, None]),
+         random.choice(["en", "en", "en", "es", None]), dt.datetime(2024, 1, 1) + dt.timedelta(seconds=random.randint(0, 10**6), microseconds=k))
+        for k in range(200)
+    ]
+    copies += copies[:30]
+    terms = load_terms(spark.createDataFrame([(1, "cafe"), (2, "new york"), (3, "york"), (4, "never")], "term_id long, term string"))
+    none = spark.createDataFrame([], TERM_RESULTS_SCHEMA)
+    args = (terms, none, f"{scratch}/changes", "en", 1000, 2000, f"{scratch}/ck")
+    for part in range(3):
+        rows = spark.createDataFrame(copies[part::3], POSTS_SCHEMA)
+        rows.repartition(2).write.mode("append").parquet(f"{scratch}/landing")
+        found = stream_corrected_scores(spark, f"{scratch}/landing", *args, max_files_per_trigger=1)
+        read_so_far = spark.read.schema(POSTS_SCHEMA).parquet(f"{scratch}/landing")
+        expected = track_terms(spark, dedupe_posts(read_so_far), terms, f"{scratch}/batch-{part}", "en", 1000, 2000)
+        assert collect_sorted(found) == collect_sorted(expected) and found.count() == 3
+    again = stream_corrected_scores(spark, f"{scratch}/landing", *args)
+    assert collect_sorted(again) == collect_sorted(expected)
