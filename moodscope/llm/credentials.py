@@ -28,10 +28,20 @@ _PATTERNS = (
     (r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
     (r"AKIA[A-Z0-9]{12,}", 0, 16),
     (r"[0-9a-f]{32,}", 0, 32),
-    (r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]{0,40}[0-9])(?=[a-z0-9+/_-]{0,40}[A-Z])(?=[A-Z0-9+/_-]{0,40}[a-z])[A-Za-z0-9+/_-]{20,}", 0, 20),
+    (r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])(?=[a-z0-9+/_-]*+[A-Z])(?=[A-Z0-9+/_-]*+[a-z])[A-Za-z0-9+/_-]{20,}", 0, 20),
 )
 
 
+# Share of characters from which on capitals, small letters, digits and signs alternate as they do in a random key.
+_RANDOM_CHANGES = 0.5
+
+
+def _is_path(value: Column) -> Column:
+    """True for file and web paths: words between slashes, not random characters."""
+    changes = F.regexp_count(value, F.lit("[A-Z]+|[a-z]+|[0-9]+|[^A-Za-z0-9]+"))
+    return F.contains(value, F.lit("/")) & (changes < _RANDOM_CHANGES * F.char_length(value))
+
+
 def _spans(text: Column, kind: int) -> Column:
     """Spans of one kind as an array of (start, kind, end, value), from left to right.
 
@@ -49,7 +59,10 @@ def _spans(text: Column, kind: int) -> Column:
         start = done["at"] + F.char_length(x["gap"])
         end = start + F.char_length(x["match"])
         span = F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end"), F.xxhash64(x["value"]).alias("value"))
-        kept = F.when(F.char_length(x["value"]) >= least, F.concat(done["spans"], F.array(span))).otherwise(done["spans"])
+        holds = F.char_length(x["value"]) >= least
+        if KINDS[kind] == "random":
+            holds = holds & ~_is_path(x["value"])
+        kept = F.when(holds, F.concat(done["spans"], F.array(span))).otherwise(done["spans"])
         return F.struct(end.alias("at"), kept.alias("spans"))
 
     found = F.aggregate(steps, F.struct(F.lit(0).cast("bigint").alias("at"), none.alias("spans")), step, lambda done: done["spans"])

@@ -34,9 +34,13 @@ RADIUS = 8 * (BLOCK_ERRORS + 1) - 1
 # Benchmark text that is searched for at once. A larger benchmark is searched
 # for in several passes, so the index that each task holds stays small.
 PASS_BYTES = 8_000_000
+# Items of fewer words turn up in clean text by chance. Only a document of just these words counts as a leak of one.
+LEAST_PASSAGE = 3
 
 _STEP = np.uint64(0x100000001B3)
 _FILTER = 1 << 22
+# Windows that are fingerprinted at once, so a long text needs little memory.
+_WINDOWS = 1 << 14
 _LEAKS = T.ArrayType(
     T.StructType().add("item", T.IntegerType()).add("similarity", T.DoubleType()).add("first_word", T.LongType())
 )
@@ -121,13 +125,24 @@ class BenchmarkIndex:
                 shared = np.zeros(own.stop - own.start, bool)
                 shared[maybe[(maybe >= own.start) & (maybe < own.stop)] - own.start] = True
                 found[first + text] = self._passages(shingles[own], shared)
-            if self.short:
-                for text in np.flatnonzero((np.diff(begin) > 0) & (np.diff(begin) < SHINGLE)).tolist():
-                    own_words = hashes[begin[text] : begin[text + 1]]
-                    for number in self.short.get((len(own_words), int(_shingles(own_words, len(own_words))[0])), []):
-                        found[first + text].append({"item": number, "similarity": 1.0, "first_word": 0})
+            for size in {size for size, _ in self.short}:
+                for text, item, start in self._short_passages(hashes, words.text, begin, size):
+                    found[first + text].append({"item": item, "similarity": 1.0, "first_word": start})
         return found
 
+    def _short_passages(self, hashes: np.ndarray, text_of: np.ndarray, begin: np.ndarray, size: int) -> Iterator[tuple[int, int, int]]:
+        """(text, item, first word) of the first place where a text has all ``size`` words of an item."""
+        runs = _shingles(hashes, size)
+        wanted = np.array([value for words, value in self.short if words == size], np.uint64)
+        at = np.flatnonzero(np.isin(runs, wanted))
+        at = at[text_of[at] == text_of[at + size - 1]]
+        if size < LEAST_PASSAGE:
+            at = at[np.diff(begin)[text_of[at]] == size]
+        _, once = np.unique(np.stack([text_of[at].astype(np.uint64), runs[at]]), axis=1, return_index=True)
+        for place in np.sort(at[once]).tolist():
+            for item in self.short[size, int(runs[place])]:
+                yield int(text_of[place]), item, place - int(begin[text_of[place]])
+
     def _passages(self, shingles: np.ndarray, shared: np.ndarray) -> list[dict]:
         known = np.append(0, np.cumsum(shared))
         best: dict[int, tuple[float, int]] = {}
@@ -138,12 +153,13 @@ class BenchmarkIndex:
             first = np.flatnonzero(known[count:] - known[:-count] >= least)
             if not len(first):
                 continue
-            low, high = first[0], first[-1] + count
-            for window, item in zip(*same.matches(_fingerprints(shingles[low:high], first - low, count))):
-                start = int(first[window])
-                score = same.similarity(int(item), shingles[start : start + count])
-                if score >= SIMILARITY and score > best.get(same.numbers[item], (0.0, 0))[0]:
-                    best[same.numbers[item]] = score, start
+            for part in np.split(first, np.flatnonzero(np.diff(first // _WINDOWS)) + 1):
+                low, high = part[0], part[-1] + count
+                for window, item in zip(*same.matches(_fingerprints(shingles[low:high], part - low, count))):
+                    start = int(part[window])
+                    score = same.similarity(int(item), shingles[start : start + count])
+                    if score >= SIMILARITY and score > best.get(same.numbers[item], (0.0, 0))[0]:
+                        best[same.numbers[item]] = score, start
         return [{"item": k, "similarity": s, "first_word": at} for k, (s, at) in sorted(best.items())]
 
     def leaks(self, text: Column) -> Column:
@@ -172,8 +188,8 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(doc_id, item_id, similarity, first_word) of each item that a document contains.
 
     ``first_word`` is the number of the word where the most similar window
-    begins. An item of fewer than five words is found only in documents of the
-    same words. Items without words match nothing. A repeated row or item gives
+    begins. An item of three or four words is found where they all stand in a row, a shorter
+    one only in documents of just its words. Items without words match nothing. A repeated row or item gives
     repeated results.
     """
     spark, kind = documents.sparkSession, benchmark.schema["item_id"].dataType
