@@ -34,6 +34,7 @@ PAIRS = [
     (insight_jobs, "term_top_author_share"), (insight_jobs, "language_label_audit"),
     (insight_jobs, "term_first_seen"), (insight_jobs, "emerging_phrases"), (insight_jobs, "term_alerts"),
     (insight_jobs, "sentiment_drivers"), (opinion_jobs, "point_in_time_scores"), (opinion_jobs, "stream_corrected_scores"),
+    (opinion_jobs, "top_phrases"),
 ]
 
 
