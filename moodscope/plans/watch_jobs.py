@@ -326,6 +326,25 @@ TRACK_TERMS_PER_LANGUAGE_SQL = " UNION ALL ".join(
 )
 
 
+def backfill_terms_job(spark, tables_dir):
+    """Adds the history of new terms to a copy of the given results; returns the added rows."""
+    (posts,) = _read(spark, tables_dir, "posts")
+    table = _seeded_results(spark, tables_dir)
+    return W.backfill_terms(spark, posts, _terms(spark, tables_dir), table, LANGUAGE)
+
+
+BACKFILL_TERMS_SQL = f"""
+SELECT term, r.start_timestamp::TIMESTAMP AS start_timestamp, r.stop_timestamp::TIMESTAMP AS stop_timestamp,
+       count(*)::BIGINT AS processed_posts, count(*)::DOUBLE AS total_relevance, (sum(sentiment)::DOUBLE / count(*) + 1) / 2 AS result
+FROM (SELECT t.term, p.sentiment, p.post_timestamp FROM ({_POSTS_C}) p
+      JOIN ({TERMS_SQL}) t ON {_MATCH}
+      WHERE p.sentiment IS NOT NULL AND p.language = {quote(LANGUAGE)}
+        AND t.term NOT IN (SELECT term FROM term_results)) c
+JOIN (SELECT DISTINCT start_timestamp, stop_timestamp FROM term_results) r
+  ON c.post_timestamp BETWEEN epoch_ms(r.start_timestamp) AND epoch_ms(r.stop_timestamp)
+GROUP BY ALL"""
+
+
 # ---------------------------------------------------------------- history
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from moodscope.operators.filters import complete_posts, filter_language
 from moodscope.operators.incremental import new_posts, resolve_range
-from moodscope.operators.terms import tag_terms, term_scores, term_totals, weighted_term_totals
+from moodscope.operators.terms import DAY_MS, tag_terms, term_scores, term_totals, weighted_term_totals
 from moodscope.plans.options import SIX_HOURS_MS
 from moodscope.sources.store import append_atomically, append_commits_in_order, read_append_table, read_commit
 from moodscope.sources.tables import TERM_RESULT_COLUMNS, TERM_RESULTS_SCHEMA
@@ -146,6 +146,40 @@ def weighted_term_scores(
     return with_range(scores, start_ms, stop_ms)
 
 
+# ---------------------------------------------------------------- backfill
+
+
+def backfill_rows(posts: DataFrame, terms: DataFrame, results: DataFrame, language: str) -> DataFrame:
+    """The rows that all stored runs would have, had terms without any stored row been on the list.
+
+    A post counts in every run whose range holds its time, whenever it arrived. Runs are
+    looked up by UTC day, so a post meets only those of its day.
+    """
+    new_terms = terms.join(results.select("term").distinct(), "term", "left_anti").checkpoint()
+    millis = [F.unix_millis(c).alias(n) for c, n in (("start_timestamp", "start_ms"), ("stop_timestamp", "stop_ms"))]
+    runs = results.select("start_timestamp", "stop_timestamp").distinct().select("*", *millis).where("start_ms <= stop_ms").checkpoint()
+    first, last, count = runs.agg(F.min("start_ms"), F.max("stop_ms"), F.count("*")).first()
+    if not count:
+        return results.limit(0).select(*TERM_RESULT_COLUMNS)
+    day = F.floor(F.col("post_timestamp") / DAY_MS)
+    tagged = tag_terms(counting_rows(posts, language, first, last), new_terms, keep=["post_timestamp", "sentiment"])
+    # A term's posts of one time are alike, and few terms are new: what meets the runs is small.
+    moments = tagged.groupBy("term", "post_timestamp").agg(F.count("*").alias("n"), F.sum("sentiment").alias("s")).withColumn("day", day)
+    days = runs.withColumn("day", F.explode(F.sequence(F.floor(F.col("start_ms") / DAY_MS), F.floor(F.col("stop_ms") / DAY_MS))))
+    counted = moments.join(days, "day").where("post_timestamp BETWEEN start_ms AND stop_ms")
+    totals = counted.groupBy("term", "start_timestamp", "stop_timestamp").agg(F.sum("n").alias("processed_posts"), F.sum("s").alias("s"))
+    relevance = F.col("processed_posts").cast("double")
+    return totals.withColumns({"total_relevance": relevance, "result": (F.col("s") / relevance + 1) / 2}).select(*TERM_RESULT_COLUMNS)
+
+
+def backfill_terms(spark: SparkSession, posts: DataFrame, terms: DataFrame, results_table: str, language: str) -> DataFrame:
+    """Appends the missing history of new terms in one write, and returns it; the resume mark stays where it is."""
+    commit = append_atomically(backfill_rows(posts, terms, stored_results(spark, results_table), language), results_table)
+    if commit is None:
+        return spark.createDataFrame([], TERM_RESULTS_SCHEMA)
+    return read_commit(spark, results_table, TERM_RESULTS_SCHEMA, commit).select(*TERM_RESULT_COLUMNS)
+
+
 # ---------------------------------------------------------------- catch-up replay
 
 

@@ -29,7 +29,7 @@ PAIRS = [
     (watch_jobs, "next_range"), (watch_jobs, "new_posts"), (watch_jobs, "term_totals"), (watch_jobs, "term_scores"),
     (watch_jobs, "weighted_term_scores"), (watch_jobs, "term_window_trends"), (watch_jobs, "track_terms"),
     (watch_jobs, "save_term_results"), (watch_jobs, "term_history_rollup"), (watch_jobs, "audit_term_runs"),
-    (watch_jobs, "late_posts"),
+    (watch_jobs, "late_posts"), (watch_jobs, "backfill_terms"),
     (table_jobs, "layout_posts"), (table_jobs, "scan_time_range"), (table_jobs, "ingest_posts"),
     (insight_jobs, "term_top_author_share"), (insight_jobs, "language_label_audit"),
     (insight_jobs, "term_first_seen"), (insight_jobs, "emerging_phrases"), (insight_jobs, "term_alerts"),

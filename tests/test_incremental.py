@@ -8,7 +8,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from conftest import data_dir, make_posts
 from moodscope.functions.text import normalize_text_col
 from moodscope.operators.incremental import next_range, resolve_range
 from moodscope.operators.terms import load_terms
@@ -155,3 +155,19 @@ def test_one_pass_per_language_equals_separate_runs(spark, scratch):
     assert got == sorted(separate) and {r[0] for r in got} == {"en", "es"}
     assert all(r[2] == ts(1501) for r in got if r[0] == "en")
     assert W.track_terms_by_language(spark, posts, terms, tables, 1000, 3400).count() == 0
+
+
+def test_backfill_gives_new_terms_the_history_of_all_runs(spark, scratch):
+    """Two runs overlap, one post lies between runs, and a second backfill adds nothing."""
+    runs = [(0, 99), (100, 199), (150, 299), (100_000_000, 300_000_000)]
+    given = [("cafe", ts(a), ts(b), 1, 1.0, 1.0) for a, b in runs] + [("cafe", ts(0), ts(99), 1, 1.0, 1.0)]
+    rows = [(1, "tea time", 0, 1, "en"), (2, "green tea", 160, 1, "en"), (3, "tea now", 199, -1, "en"), (3, "tea now", 199, -1, "en"),
+            (4, "tea late", 300, 1, "en"), (5, "tea time", 250_000_000, 0, "en"), (6, "el tea", 10, 1, "es"), (7, "a cafe", 10, 1, "en"), (8, "tea", 10, 1, "en")]
+    posts = make_posts(spark, rows)
+    terms = spark.createDataFrame([("tea",), ("cafe",), ("never",)], "term string")
+    table = f"{scratch}/results"
+    seed_append_table(spark.createDataFrame(given, TERM_RESULTS_SCHEMA), table)
+    added = sorted((r.term, r.stop_timestamp, r.processed_posts, r.result) for r in W.backfill_terms(spark, posts, terms, table, "en").collect())
+    assert added == [("tea", ts(99), 1, 1.0), ("tea", ts(199), 3, (-1 / 3 + 1) / 2), ("tea", ts(299), 3, (-1 / 3 + 1) / 2), ("tea", ts(300_000_000), 1, 0.5)]
+    assert W.backfill_terms(spark, posts, terms, table, "en").count() == 0
+    assert W.backfill_terms(spark, posts, terms, f"{scratch}/none", "en").count() == 0
