@@ -37,9 +37,10 @@ def _replace_copy(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
     """What changes when new copies of a post arrive: its old share is taken back, the new one added."""
     arrived, phrases, sentiment = before = state.get if state.exists else (-(1 << 63), "", 0)
     for rows in batches:
-        for row in rows.itertuples(index=False):
-            if row.arrived > arrived:
-                arrived, phrases, sentiment = int(row.arrived), row.phrases, int(row.sentiment)
+        times = rows["arrived"].to_numpy()
+        newest = times.argmax()
+        if times[newest] > arrived:
+            arrived, phrases, sentiment = int(times[newest]), rows["phrases"].iat[newest], int(rows["sentiment"].iat[newest])
     if arrived != before[0]:
         state.update((arrived, phrases, sentiment))
         shares = [share for share in ((*before[1:], -1), (phrases, sentiment, 1)) if share[0]]
