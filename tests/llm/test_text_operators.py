@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -173,6 +174,23 @@ def test_looser_personal_data_is_found_and_dates_are_not(spark):
         assert model._redacted(text) == text
 
 
+def test_the_word_before_a_number_decides(spark):
+    # Made-up phone numbers, in varied places.
+    texts = [f"w{k} {('call', 'or', 'see', 'phone')[k % 4]} +1 (555) 010-{k:04d} w{k}" for k in range(300)]
+    model = personal_data.fit_personal_data(_docs(spark, texts))
+    assert model._redacted("please call 555-010-9999 now") == "please call <PHONE> now"
+    assert model._redacted("your order 555-010-9999 now") == "your order 555-010-9999 now"
+
+
+def test_a_long_text_full_of_numbers_takes_linear_time(spark):
+    texts = [f"w{k} call +1 (555) 010-{k:04d} w{k}" for k in range(300)]  # made-up phone numbers
+    model = personal_data.fit_personal_data(_docs(spark, texts))
+    text = "call 555-010-9999 or +1 (555) 010-9999, " * 50_000
+    start = time.monotonic()
+    assert model._redacted(text) == "call <PHONE> or <PHONE>, " * 50_000
+    assert time.monotonic() - start < 30
+
+
 def test_copied_examples_are_told_from_live_credentials(spark):
     # Made-up credentials, in unrelated texts and in copies of one text.
     example, own, rng = "Zx81Qp4mWv7Lk2Rt9Bn3", "Hy62Tr8nCd5Jm1Gs4Vw7", random.Random(10)
@@ -219,6 +237,17 @@ def test_a_damaged_record_is_an_error():
         token_records.unframe(bytes(record))
 
 
+def test_every_row_is_written_once_to_its_shard(spark, tmp_path):
+    shards = [f"s{k}" for k in range(5)]
+    rows = [(k % 97 if k % 3 else None, f"text {k}", "old", k) for k in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, shard string, number int")
+    sharding.write_shards(docs, "doc_id", shards, str(tmp_path / "shards"), 101)
+    table = sharding.slot_table(shards, 101)
+    slots = {r.doc_id: r.slot for r in docs.select("doc_id", F.pmod(F.xxhash64("doc_id"), F.lit(101)).alias("slot")).distinct().collect()}
+    stored = {name: spark.read.parquet(str(tmp_path / "shards" / f"shard={name}")).collect() for name in shards}
+    assert sorted((r.number, r.text, name) for name, part in stored.items() for r in part) == [(k, t, shards[table[slots[d]]]) for d, t, _, k in rows]
+
+
 def test_removing_a_shard_moves_few_slots():
     shards = [f"s{k}" for k in range(20)]
     before, after = sharding.slot_table(shards, 5003), sharding.slot_table(shards[:-1], 5003)
