@@ -71,6 +71,11 @@ def _spans(text: Column, kind: int) -> Column:
     return F.when(present, found).otherwise(none)
 
 
+def _count(spans: Column, kind: int) -> Column:
+    """Number of the spans that are of one kind."""
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("bigint")
+
+
 def _listed(spans: Column) -> Column:
     """Spans as ``kind:start:end``, joined by commas, in order."""
     kinds = F.array(*map(F.lit, KINDS))
@@ -133,7 +138,7 @@ def find_credentials(documents: DataFrame, owner: str = "source", copied_owners:
         F.count_if(~live).alias("n_copied"),
         F.collect_list(F.when(~live, F.struct("start", "kind", "end", "value"))).alias("copied"),
     )
-    counts = [F.size(F.filter("known", lambda s, k=k: s["kind"] == k)).cast("bigint").alias(f"n_{KINDS[k]}") for k in range(3)]
+    counts = [_count(F.col("known"), k).alias(f"n_{KINDS[k]}") for k in range(3)]
     return scanned.join(judged, "row", "left").select(
         "doc_id", *counts, F.sha2(_listed(F.col("known")), 256).alias("base_sha256"), _listed(F.concat("known", "random")).alias("spans"),
         F.coalesce(_listed(F.col("copied")), F.lit("")).alias("copied"),

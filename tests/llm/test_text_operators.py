@@ -206,6 +206,13 @@ def test_copied_examples_are_told_from_live_credentials(spark):
     assert found[12].base_sha256 == hashlib.sha256(b"assign:0:26").hexdigest()
 
 
+def test_credentials_are_counted_by_kind_wherever_they_stand(spark):
+    # Made-up credentials: hex digits first, then two assignments, then an access key.
+    text = f"{'0a' * 16} token=abcdefgh secret=abcdefgh AKIA{'B' * 12}"
+    row = credentials.find_credentials(_docs(spark, [text, None])).orderBy("doc_id").first()
+    assert (row.n_assign, row.n_access, row.n_hex) == (2, 1, 1)
+
+
 def test_tree_encoding_equals_the_library():
     path = tokenizer_path("word_bpe_49k.json")
     plain, rng = Tokenizer.from_file(path), random.Random(6)
