@@ -339,6 +339,11 @@ def fit_personal_data(documents: DataFrame, max_proposals: int = MAX_PROPOSALS,
     return PersonalDataModel(trees, thresholds)
 
 
+def _count(spans: Column, kind: int) -> Column:
+    """Number of the spans that are of one kind."""
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("bigint")
+
+
 def _listed(spans: Column) -> Column:
     """Spans as ``kind:start:end``, joined by commas."""
     kinds = F.array(*map(F.lit, KINDS))
@@ -354,9 +359,7 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     have none. Repeated rows stay; other columns are not read.
     """
     found = documents.select("doc_id", fit_personal_data(documents).spans(F.col("text")).alias("s"))
-    counts = [
-        F.size(F.filter("s.strict", lambda s, k=k: s["kind"] == k)).cast("bigint").alias(f"n_{kind}") for k, kind in enumerate(KINDS)
-    ]
+    counts = [_count(F.col("s.strict"), k).alias(f"n_{kind}") for k, kind in enumerate(KINDS)]
     every = F.array_sort(F.concat("s.strict", "s.added"))
     return found.select("doc_id", *counts, F.sha2(_listed(F.col("s.strict")), 256).alias("base_sha256"), _listed(every).alias("spans"))
 

@@ -156,6 +156,12 @@ def test_strict_personal_data_equals_the_plain_patterns():
     assert [text[a:b] for a, _, b in personal_data.strict_spans(text)] == ["4111 1111 1111 1111", "+1 (555) 010-9999", "10.0.0.255"]
 
 
+def test_personal_data_is_counted_by_kind_wherever_it_stands(spark):
+    # Made-up numbers and addresses: two phone numbers first, then an IP address.
+    row = personal_data.find_personal_data(_docs(spark, ["+1 (555) 010-9999, +1 (555) 010-9998, 10.0.0.255"])).first()
+    assert (row.n_email, row.n_ip, row.n_card, row.n_phone) == (0, 1, 0, 2)
+
+
 def test_a_common_format_leaves_room_for_the_other_kinds(spark):
     # Made-up phone numbers of one format, more than the whole sample holds, and a few addresses.
     texts = [f"w{k} +1 (555) 010-{k:04d}" for k in range(600)] + [f"w{k} someone{k}@example.com" for k in range(5)]
