@@ -145,9 +145,9 @@ def committed_ids(spark: SparkSession, table: str) -> list[str]:
 def read_append_table(spark: SparkSession, table: str, schema: T.StructType, with_commit: bool = False) -> DataFrame:
     """All committed rows of an append table (no rows when it has none)."""
     cols = [f.name for f in schema.fields]
-    if not committed_ids(spark, table):
-        return spark.createDataFrame([], schema)
     full = T.StructType(schema.fields + [T.StructField(COMMIT_COLUMN, T.StringType())])
+    if not committed_ids(spark, table):
+        return spark.createDataFrame([], full if with_commit else schema)
     df = spark.read.schema(full).option("basePath", table).parquet(f"{table.rstrip('/')}/{COMMIT_COLUMN}=*")
     return df.select(*cols, COMMIT_COLUMN) if with_commit else df.select(*cols)
 

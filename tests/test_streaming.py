@@ -20,6 +20,7 @@ from moodscope.plans.watchlist import track_terms
 from moodscope.sources.layout import ingest_posts, read_quarantine
 from moodscope.sources.store import read_append_table
 from moodscope.sources.tables import POSTS_SCHEMA, TERM_RESULTS_SCHEMA
+from moodscope.streaming import corrections
 from moodscope.streaming import jobs as SJ
 from moodscope.streaming.corrections import stream_corrected_scores
 
@@ -132,3 +133,18 @@ def test_corrected_scores_equal_a_run_over_the_latest_copies(spark, scratch):
         assert collect_sorted(found) == collect_sorted(expected) and found.count() == 3
     again = stream_corrected_scores(spark, f"{scratch}/landing", *args)
     assert collect_sorted(again) == collect_sorted(expected)
+
+
+def test_many_small_batches_remember_every_post(spark, scratch, monkeypatch):
+    """Each later file takes back or re-scores a few posts of the first one, across the batches that write all posts again."""
+    monkeypatch.setattr(corrections, "FULL_EVERY", 2)
+    terms = spark.createDataFrame([("cafe",)], "term string")
+    none = spark.createDataFrame([], TERM_RESULTS_SCHEMA)
+    args = (terms, none, f"{scratch}/changes", "en", 1000, 2000, f"{scratch}/ck")
+    for part in range(6):
+        posts = [(k, "u", "the cafe", 1100, (0, 1, None)[part % 3], "en", dt.datetime(2024, 1, 1 + part)) for k in range(20) if not part or k % 6 == part]
+        spark.createDataFrame(posts, POSTS_SCHEMA).coalesce(1).write.mode("append").parquet(f"{scratch}/landing")
+        found = stream_corrected_scores(spark, f"{scratch}/landing", *args)
+    # Files 2 and 5 took back three posts each; files 1 and 4 scored four and three.
+    (row,) = found.collect()
+    assert (row.processed_posts, row.result) == (14, (7 / 14 + 1) / 2)
