@@ -9,6 +9,7 @@ import time
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from moodscope.functions import text as T
 
@@ -98,3 +99,20 @@ def test_long_unbroken_text_is_cleaned_in_linear_time(spark):
     start = time.monotonic()
     assert [t[-3:] for t in _clean(spark, long, T.normalize_text_col)] == ["a b", "a a", "ttp"]
     assert time.monotonic() - start < 10
+
+
+def test_cleaning_costs_little_more_than_changing_letters(spark):
+    """Posts of many short words, made up for the test; replacing all that is no word took ten times as long."""
+    posts = spark.range(0, 60_000, 1, 4).select(F.concat_ws(" ", *(F.hash("id", F.lit(k)).cast("string") for k in range(20))).alias("content")).cache()
+    posts.count()
+
+    def seconds(column):
+        taken = []
+        for _ in range(4):
+            began = time.perf_counter()
+            posts.agg(F.sum(F.length(column))).collect()
+            taken.append(time.perf_counter() - began)
+        return min(taken)
+
+    assert seconds(T.normalize_text_col("content")) < 6 * seconds(F.translate("content", "abc-", "xyz_"))
+    posts.unpersist()
