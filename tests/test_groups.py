@@ -83,6 +83,14 @@ def test_associations_equal_counting_all_sets(spark):
     assert term_associations(mentioned.limit(0), 0).count() == 0
 
 
+def test_terms_that_always_come_together_are_one_association(spark):
+    """Sixty terms have 2**60 sets of terms, of which only one is closed; a rarer term makes a second one."""
+    terms = [f"t{k:02d}" for k in range(60)]
+    rows = [(terms, 1)] * 30 + [([*terms, "zebra"], -1)] * 10
+    found = {tuple(r.terms): (r.posts, r.polarity) for r in term_associations(spark.createDataFrame(rows, "terms array<string>, sentiment int"), 40).collect()}
+    assert found == {tuple(terms): (40, 0.75), (*terms, "zebra"): (10, 0.0)}
+
+
 @pytest.mark.parametrize("tracked", [8, 1000, 10**7])
 def test_frequent_values_are_exact(spark, tracked):
     """Too small a summary is made larger, and beyond the largest one all values are counted."""
