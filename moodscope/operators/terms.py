@@ -4,15 +4,15 @@ A cleaned term ``t`` matches cleaned content ``c`` when ``' ' + c + ' '``
 contains ``' ' + t + ' '`` and ``c != t``: the term must appear as whole
 words. Because both are single-spaced and trimmed, that is exactly "the token
 sequence of ``t`` occurs in the token sequence of ``c``, and ``c`` has more
-tokens than ``t``". So each post is turned into its distinct word n-grams,
-for the n that occur as term lengths, and equi-joined to the terms:
-
-* no posts x terms nested loop; the join is a hash join on the n-gram,
-  broadcast when the counted terms are few enough, else salted so that a
-  very common n-gram spreads over many tasks;
-* only the small columns a job needs travel with each n-gram, never the
-  post text, so a long post costs its length, not its length squared;
-* a term counts once per post row (the n-grams are made distinct per row),
+tokens than ``t``". There is no posts x terms nested loop:
+
+* up to a counted bound the terms are broadcast. Each distinct word of a post meets the terms
+  that begin with it, and only these few are looked for in its text;
+* a longer list is joined by a shuffle with salt, so that a very common term
+  spreads over many tasks. Then each post is turned into its distinct word n-grams, for the n
+  that occur as term lengths, and its text stays behind, so a long post costs
+  its length, not its length squared;
+* a term counts once per post row (words and n-grams are made distinct per row),
   while repeated post rows still count again.
 """
 
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from moodscope.functions.metrics import polarity
 from moodscope.functions.text import normalize_text_col
 from moodscope.operators.bloom import drop_unmatched
-from moodscope.operators.skew import DEFAULT_SALT_BUCKETS, bounded_join
+from moodscope.operators.skew import DEFAULT_SALT_BUCKETS, bounded_join, salted_join
 from moodscope.sources.tables import POST_COLUMNS, spread_small_input
 
 DAY_MS = 86400000
@@ -109,25 +109,35 @@ def tag_terms(
     ``lengths`` (the terms' word counts) and ``term_count`` are looked up in
     one small aggregate when not given; a stream passes them once for all
     its micro-batches. Up to ``broadcast_max`` (default BROADCAST_MAX_TERMS)
-    terms are broadcast, so the n-grams never leave their task. With a longer list
+    terms are broadcast, so the posts never leave their task. With a longer list
     a Bloom filter drops the n-grams that are no terms. Only the others are
     shuffled, with salt, so a hot n-gram spreads over ``salt_buckets`` tasks.
     """
     keep = list(keep or TAG_COLUMNS)
     if lengths is None or term_count is None:
         term_count, lengths = term_profile(terms)
-    grams = (
-        spread_small_input(posts.where(F.col("content").isNotNull()))
-        .select(*keep, normalize_text_col("content").alias("_text"))
-        .select(*keep, "_text", F.split("_text", " ").alias("_tokens"))
-        .select(*keep, F.explode(ngrams_col(F.col("_text"), F.col("_tokens"), lengths)).alias("term"))
-    )
     if broadcast_max is None:
         broadcast_max = BROADCAST_MAX_TERMS
-    if term_count > broadcast_max:
-        grams = drop_unmatched(grams, terms, "term", term_count)
-    joined = bounded_join(grams, terms.select("term"), ["term"], "inner", term_count, broadcast_max, salt_buckets)
-    return joined.select(*_order(keep))
+    texts = spread_small_input(posts.where(F.col("content").isNotNull())).select(*keep, normalize_text_col("content").alias("_text"))
+    if term_count <= broadcast_max:
+        return _tag_by_first_word(texts, terms).select(*_order(keep))
+    grams = texts.select(*keep, "_text", F.split("_text", " ").alias("_tokens")).select(
+        *keep, F.explode(ngrams_col(F.col("_text"), F.col("_tokens"), lengths)).alias("term")
+    )
+    grams = drop_unmatched(grams, terms, "term", term_count)
+    return salted_join(grams, terms.select("term"), ["term"], "inner", salt_buckets).select(*_order(keep))
+
+
+def _tag_by_first_word(texts: DataFrame, terms: DataFrame) -> DataFrame:
+    """Each distinct word of a text meets the terms that begin with it; the rest of these is looked for in the text.
+
+    The terms are broadcast, so the text itself is never copied or moved.
+    """
+    padded = {c: F.concat(F.lit(" "), c, F.lit(" ")) for c in ("_text", "term")}
+    words = texts.withColumn("_text", padded["_text"]).withColumn("_word", F.explode(F.array_distinct(F.split(F.trim("_text"), " "))))
+    by_word = terms.select("term", F.substring_index("term", " ", 1).alias("_word"), padded["term"].alias("_term"))
+    found = ((F.col("_word") == F.col("term")) | F.contains("_text", "_term")) & (F.col("_text") != F.col("_term"))
+    return words.join(F.broadcast(by_word), "_word").where(found)
 
 
 def _order(keep: list[str]) -> list[str]:

@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from conftest import data_dir
 from moodscope.functions.timecols import salt_col, time_key_col
+from moodscope.operators.terms import tag_terms
 from moodscope.sources import store
 from moodscope.plans import search_jobs, table_jobs, watch_jobs
 from moodscope.sources.store import (
@@ -18,7 +19,7 @@ from moodscope.sources.store import (
     write_version,
 )
 from moodscope.sources.layout import layout_posts, read_layout, write_layout
-from moodscope.sources.tables import POSTS_SCHEMA, SEARCH_COUNTS_SCHEMA
+from moodscope.sources.tables import POSTS_SCHEMA, SEARCH_COUNTS_SCHEMA, read_named
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
 
@@ -55,6 +56,12 @@ def test_term_join_is_a_hash_join(spark):
     assert "HashJoin" in plan and "NestedLoop" not in plan and "Cartesian" not in plan
 
 
+def test_long_terms_take_no_further_passes_over_a_text(spark):
+    posts = read_named(spark, data_dir("sf0.001"), "posts")
+    short, long = (spark.createDataFrame([(" ".join("abcdefgh"[:n]),) for n in lengths], "term string") for lengths in ([1], range(1, 9)))
+    assert plan_of(tag_terms(posts, short)).count("regexp") == plan_of(tag_terms(posts, long)).count("regexp")
+
+
 def test_time_range_scan_prunes_days(spark):
     df = table_jobs.scan_time_range_job(spark, data_dir("sf0.001"))
     plan = plan_of(df)
