@@ -8,7 +8,7 @@ otherwise the summary is made larger.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodscope.session import checkpoint_dir
@@ -23,21 +23,23 @@ def _surely_found(rows: int, tracked: int) -> float:
     return 2 * 3.5 * rows / (slots // 2)
 
 
-def most_frequent(rows: DataFrame, column: str, most: int, tracked: int = TRACKED) -> DataFrame:
+def most_frequent(rows: DataFrame, column: str, most: int, tracked: int = TRACKED, also: tuple[Column, ...] = ()) -> DataFrame:
     """(value, n): the ``most`` most frequent values of a text column, ties to the smaller value; exact.
 
     Nulls do not count. Should even the largest summary be too coarse, all values are counted.
+    ``also`` names further aggregates of each value's rows. They are computed as the values are
+    counted, which spares another pass over the rows.
     """
     checkpoint_dir(rows.sparkSession)
-    values = rows.select(F.col(column).alias("value")).where("value IS NOT NULL")
+    values = rows.withColumnRenamed(column, "value").where("value IS NOT NULL")
     top = [F.desc("n"), F.asc("value")]
     while tracked <= MAX_TRACKED:
         summary = values.agg(F.call_function("approx_top_k", "value", F.lit(tracked), F.lit(tracked)).alias("found"), F.count("*").alias("rows")).checkpoint()
         candidates = summary.select(F.inline("found")).select(F.col("item").alias("value"))
-        counted = values.join(F.broadcast(candidates), "value", "left_semi").groupBy("value").agg(F.count("*").alias("n"))
+        counted = values.join(F.broadcast(candidates), "value", "left_semi").groupBy("value").agg(F.count("*").alias("n"), *also)
         listed = counted.orderBy(*top).limit(most).checkpoint()
         least, size = listed.agg(F.min("n"), F.count("*")).first()
         if size == most and least > _surely_found(summary.first()["rows"], tracked):
             return listed
         tracked *= 10
-    return values.groupBy("value").agg(F.count("*").alias("n")).orderBy(*top).limit(most)
+    return values.groupBy("value").agg(F.count("*").alias("n"), *also).orderBy(*top).limit(most)

@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 from math import prod
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import data_dir
 from moodscope.operators.associations import term_associations
@@ -99,3 +100,8 @@ def test_frequent_values_are_exact(spark, tracked):
     found = most_frequent(spark.createDataFrame([(v,) for v in values], "v string").repartition(3), "v", 12, tracked).collect()
     counts = Counter(v for v in values if v)
     assert [tuple(r) for r in found] == sorted(counts.items(), key=lambda c: (-c[1], c[0]))[:12]
+
+
+def test_frequent_values_come_with_other_aggregates(spark):
+    rows = spark.createDataFrame([("a", 1), ("a", 2), ("b", 5), ("b", 6), ("b", 7), ("c", 9), (None, 4)], "v string, x int")
+    assert [tuple(r) for r in most_frequent(rows, "v", 2, also=(F.sum("x").alias("s"),)).collect()] == [("b", 3, 18), ("a", 2, 3)]
