@@ -15,6 +15,18 @@ EARLIER_DAYS = 7
 MIN_AUTHORS = 10
 # How many times its earlier share of the authors a phrase must exceed.
 MIN_GROWTH = 5
+# The phrases of so many posts are counted by one task.
+POSTS_PER_PART = 20_000
+
+
+def daily_authors(posts: DataFrame) -> DataFrame:
+    """(phrase, day, authors): how many different authors use each phrase of one to three words on a day."""
+    used = spread_small_input(posts).select(day_col("post_timestamp").alias("day"), "nick", normalize_text_col("content").alias("text"))
+    phrases = used.select("day", "nick", F.explode(phrases_col(F.col("text"), MAX_WORDS)).alias("phrase"))
+    # Dealt once for both the distinct authors and their number, into more parts the more posts there are.
+    parts = max(int(posts.sparkSession.conf.get("spark.sql.shuffle.partitions")), posts.count() // POSTS_PER_PART)
+    phrases = phrases.repartition(parts, "phrase", "day").distinct()
+    return phrases.groupBy("phrase", "day").agg(F.count("nick").alias("authors"))
 
 
 def emerging_phrases(posts: DataFrame, terms: DataFrame, start_ms: int) -> DataFrame:
@@ -27,9 +39,7 @@ def emerging_phrases(posts: DataFrame, terms: DataFrame, start_ms: int) -> DataF
     least half as many authors is left out. Authors are counted, not posts, so
     a busy account counts once a day.
     """
-    used = spread_small_input(posts).select(day_col("post_timestamp").alias("day"), "nick", normalize_text_col("content").alias("text"))
-    phrases = used.select("day", "nick", F.explode(phrases_col(F.col("text"), MAX_WORDS)).alias("phrase")).distinct()
-    daily = phrases.groupBy("phrase", "day").agg(F.count("nick").alias("authors"))
+    daily = daily_authors(posts)
 
     # One row per day of the range, each day also added to the seven after it.
     everyone = posts.select(day_col("post_timestamp").alias("day"), "nick").distinct().groupBy("day").agg(F.count("nick").alias("everyone"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from conftest import data_dir, make_posts
 from moodscope.operators.filters import dedupe_posts
 from moodscope.operators.mentions import author_relevance
+from moodscope.operators import phrases
 from moodscope.operators.phrases import emerging_phrases
 from moodscope.operators.term_insights import sentiment_drivers, term_alerts
 from moodscope.plans import insight_jobs, watch_jobs
@@ -158,3 +159,11 @@ def test_corrections_add_up_to_one_count_over_all_posts(spark):
     once = watch_jobs.TM.term_totals(watch_jobs.TM.tag_terms(rows, watch_jobs.TM.load_terms(watch), keep=["sentiment"]))
     assert {t: n for t, n in total.items() if n} == {r["term"]: r["processed_posts"] for r in once.collect()}
     assert len(changes) > 0
+
+
+def test_more_posts_are_counted_in_more_parts(spark, monkeypatch):
+    monkeypatch.setattr(phrases, "POSTS_PER_PART", 2)
+    posts = spark.range(1000).selectExpr("'tea time' AS content", "id AS post_timestamp", "string(id) AS nick")
+    daily = phrases.daily_authors(posts)
+    assert "hashpartitioning(phrase" in (plan := daily._jdf.queryExecution().executedPlan().toString()) and ", 500)" in plan
+    assert {(r.phrase, r.authors) for r in daily.collect()} == {("tea", 1000), ("time", 1000), ("tea time", 1000)}
