@@ -1,4 +1,7 @@
-"""Gradient-boosted decision trees for a yes-or-no target, on small samples."""
+"""Gradient-boosted decision trees for a yes-or-no target.
+
+Equal rows are given once, with a weight, so a table is as long as there are different rows.
+"""
 
 from __future__ import annotations
 
@@ -32,21 +35,21 @@ def _leaf(rows: np.ndarray, feature: np.ndarray, threshold: np.ndarray) -> np.nd
 
 
 def fit_trees(
-    rows: np.ndarray, wanted: np.ndarray, trees: int = 40, depth: int = 3, rate: float = 0.3, least: float = 1.0
+    rows: np.ndarray, wanted: np.ndarray, weight: np.ndarray, trees: int = 40, depth: int = 3, rate: float = 0.3, least: float = 1.0
 ) -> BoostedTrees:
     """Fits the trees by second-order boosting of the logistic loss.
 
     ``least`` is added to the curvature of each leaf, which keeps leaves with
-    few rows small. Without rows, every row scores one half.
+    few rows small. Without rows, every row scores one half. A row counts ``weight`` times.
     """
     inner, yes = (1 << depth) - 1, wanted.astype(float)
-    bias = float(np.log((yes.sum() + 0.5) / (len(yes) - yes.sum() + 0.5)))
+    bias = float(np.log((weight @ yes + 0.5) / (weight @ (1 - yes) + 0.5)))
     model = BoostedTrees(np.zeros((0, inner), np.int64), np.zeros((0, inner)), np.zeros((0, inner + 1)), bias)
-    cuts = [np.unique(np.quantile(rows[:, f], np.linspace(0, 1, 33)))[:-1] if len(rows) else [] for f in range(rows.shape[1])]
+    cuts = [np.unique(column)[:-1] for column in rows.T]
     total = np.full(len(rows), bias)
     for _ in range(trees if 0 < yes.sum() < len(yes) else 0):
         chance = 1 / (1 + np.exp(-total))
-        slope, bend = yes - chance, chance * (1 - chance)
+        slope, bend = weight * (yes - chance), weight * chance * (1 - chance)
         feature, threshold = np.zeros(inner, np.int64), np.full(inner, np.inf)
         node = np.zeros(len(rows), np.int64)
         for k in range(inner):

@@ -19,7 +19,6 @@ import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -29,12 +28,13 @@ from pyspark.sql import types as T
 
 from moodscope.llm.batches import read_documents
 from moodscope.llm.boosting import BoostedTrees, fit_trees
-from moodscope.session import checkpoint_dir
 
 KINDS = ("email", "ip", "card", "phone")
-# The trees are fitted on the driver, on at most this many proposals.
-MAX_PROPOSALS = 40_000
+# Examples of a kind beyond this number share its weight, so that a common format leaves room for rare ones.
+FULL_WEIGHT = 5_000
 PRECISION = 0.99
+# Larger lengths and counts are described alike, so there are only so many different descriptions.
+LARGEST = 40
 # So many rewritten forms, and as many lookalikes, are made from each strict span.
 FORMS = 4
 
@@ -141,7 +141,7 @@ def features(text: str, span: Span) -> list[float]:
     part, before, after = text[start:end], text[max(start - 24, 0) : start], text[end : end + 1]
     digits = _digits(part)
     groups = re.findall(r"[0-9]+", part)
-    return [
+    numbers = [
         kind == 0, kind == 1, kind == 2, kind == 3,
         len(part), len(digits), len(groups), max(map(len, groups), default=0), min(map(len, groups), default=0),
         part.count("."), part.count("-") + part.count("/"), part.count(" "), part.count("("), part[:1] == "+", "@" in part,
@@ -149,6 +149,7 @@ def features(text: str, span: Span) -> list[float]:
         before[-1:].isalnum(), after.isalnum(), before[-1:] in ("=", '"', ":"), kind == 0 and "." in _host(part),
         _hint(before, kind),
     ]
+    return [min(x, LARGEST) for x in numbers]
 
 
 def loosened(kind: int, part: str) -> list[str]:
@@ -292,50 +293,45 @@ class PersonalDataModel:
         return "".join([*parts, text[done:]])
 
 
-def _sample(documents: DataFrame, max_proposals: int) -> pa.Table:
-    """(copy, order, features, wanted) of a random sample of examples, the same one each time.
-
-    ``copy`` is a hash of the text that the example comes from.
+def _described(documents: DataFrame) -> DataFrame:
+    """(features, wanted, aside, n): how many examples in all documents have the same description.
 
-    Every kind has an equal share for personal data and one for other things, so a
-    format that fills the corpus leaves room for rare ones. Copies of a text
-    count once.
+    Copies of a text count once. ``aside`` marks the examples of a third of the texts.
     """
-    checkpoint_dir(documents.sparkSession)
-    examples = (
-        documents.select(F.xxhash64("text").alias("copy"), F.posexplode(_examples("text")))
-        .select("copy", F.xxhash64("copy", "pos").alias("order"), "col.*")
-        .dropDuplicates(["order"])
-        .checkpoint()
-    )
-    shares = [
-        examples.where((F.col("features")[kind] == 1) & (F.col("wanted") == wanted)).orderBy("order").limit(max_proposals // (2 * len(KINDS)))
-        for kind in range(len(KINDS))
-        for wanted in (True, False)
-    ]
-    return reduce(DataFrame.union, shares).orderBy("order").toArrow()
+    examples = documents.select(F.xxhash64("text").alias("copy"), F.posexplode(_examples("text"))).select("copy", "pos", "col.*")
+    different = examples.dropDuplicates(["copy", "pos"])
+    return different.groupBy("features", "wanted", (F.pmod("copy", F.lit(3)) == 0).alias("aside")).agg(F.count("*").alias("n"))
+
+
+def _weights(x: np.ndarray, y: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """The numbers ``n``, made smaller where a kind has over ``FULL_WEIGHT`` examples of personal data, or of other things."""
+    group = 2 * x[:, : len(KINDS)].argmax(axis=1) + y
+    return n * np.minimum(1, FULL_WEIGHT / np.maximum(np.bincount(group, n, 2 * len(KINDS)), 1))[group]
 
 
-def fit_personal_data(documents: DataFrame, max_proposals: int = MAX_PROPOSALS, precision: float = PRECISION) -> PersonalDataModel:
-    """Fits trees and thresholds to at most ``max_proposals`` examples from all documents.
+def fit_personal_data(documents: DataFrame, precision: float = PRECISION) -> PersonalDataModel:
+    """Fits trees and thresholds to the examples of all documents.
 
+    Spark counts the examples by their description; only these counts are fitted in one place.
     The examples of two thirds of the texts train the trees, the others set the thresholds:
     the lowest score above which the demanded share of examples is personal data,
     but one half at least. A kind that never gets there accepts no proposals.
     """
-    rows = _sample(documents, max_proposals)
+    rows = _described(documents).toArrow()
     x = np.array(rows["features"].to_pylist(), float).reshape(len(rows), len(features("", (0, 0, 0))))
-    y = np.array(rows["wanted"].to_pylist(), bool)
-    aside = rows["copy"].to_numpy() % 3 == 0
-    trees = fit_trees(x[~aside], y[~aside])
+    y, aside = (np.array(rows[c].to_pylist(), bool) for c in ("wanted", "aside"))
+    order = np.lexsort((y, aside, *x.T))  # the same trees, in whatever order the counts arrive
+    x, y, aside, n = x[order], y[order], aside[order], rows["n"].to_numpy()[order].astype(float)
+    weight = _weights(x, y, n)
+    trees = fit_trees(x[~aside], y[~aside], weight[~aside])
     scores, thresholds = trees.scores(x[aside]), []
     for kind in range(len(KINDS)):
         own = x[aside][:, kind] == 1
-        order = np.argsort(-scores[own], kind="stable")
-        ranked, right = scores[own][order], np.cumsum(y[aside][own][order])
+        best, place = np.unique(-scores[own], return_inverse=True)
+        every, right = (np.cumsum(np.bincount(place, w, len(best))) for w in (weight[aside][own], (weight * y)[aside][own]))
         # One wrong proposal is assumed beside those seen, so a few examples prove nothing.
-        good = np.flatnonzero(right / (np.arange(len(order)) + 2) >= precision)
-        thresholds.append(max(float(ranked[good[-1]]), 0.5) if len(good) else np.inf)
+        good = np.flatnonzero(right / (every + 1) >= precision)
+        thresholds.append(max(float(-best[good[-1]]), 0.5) if len(good) else np.inf)
     return PersonalDataModel(trees, thresholds)
 
 

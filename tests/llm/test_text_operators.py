@@ -163,11 +163,12 @@ def test_personal_data_is_counted_by_kind_wherever_it_stands(spark):
 
 
 def test_a_common_format_leaves_room_for_the_other_kinds(spark):
-    # Made-up phone numbers of one format, more than the whole sample holds, and a few addresses.
-    texts = [f"w{k} +1 (555) 010-{k:04d}" for k in range(600)] + [f"w{k} someone{k}@example.com" for k in range(5)]
-    rows = personal_data._sample(_docs(spark, texts), 400).to_pylist()
-    kinds = [row["features"][:4].index(1) for row in rows if row["wanted"]]
-    assert (kinds.count(0), kinds.count(3)) == (20, 50)
+    # Made-up phone numbers of one format, one of them in two copies of a text, and a few addresses.
+    texts = [f"w{k} +1 (555) 010-{k:04d}" for k in range(2000)] + [f"w{k} someone{k}@example.com" for k in range(5)] + ["w7 +1 (555) 010-0007"]
+    rows = [r for r in personal_data._described(_docs(spark, texts)).collect() if r.wanted]
+    kinds, n = np.array([r.features[:4] for r in rows]), np.array([r.n for r in rows], float)
+    assert (n @ kinds).tolist() == [20, 0, 0, 8000]  # every example counts
+    assert (personal_data._weights(kinds, np.ones(len(rows), int), n) @ kinds).round(6).tolist() == [20, 0, 0, 5000]
 
 
 def test_looser_personal_data_is_found_and_dates_are_not(spark):
