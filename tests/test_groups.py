@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from moodscope.operators.associations import term_associations
-from moodscope.operators.coordination import coordinated_accounts
+from moodscope.operators.coordination import candidate_pairs, coordinated_accounts, partner_sets
 from moodscope.operators.frequent import most_frequent
 from moodscope.plans import opinion_jobs
 from moodscope.sources.tables import read_named
@@ -52,6 +52,21 @@ def test_coordinated_accounts_equal_all_pairs(spark):
     assert len(expected) > 30 and sorted(tuple(r) for r in found.collect()) == expected
 
 
+def test_accounts_with_one_common_item_are_never_compared(spark):
+    # Made-up sets: all twos of 20 items, so each shares one item with many others, and some larger sets.
+    random.seed(9)
+    twos = list(itertools.combinations([f"#{k:02d}" for k in range(20)], 2))
+    heads = [(k, item, 2, 1, place) for k, two in enumerate(twos) for place, item in enumerate(two, 1)]
+    heads = spark.createDataFrame(heads, "id long, item string, size long, first long, place int")
+    assert candidate_pairs(heads).count() == 0
+    sets = [*map(set, twos), *({f"#{random.randrange(20):02d}" for _ in range(random.randint(3, 14))} for _ in range(60))]
+    expected = {(a, b) for a, b in itertools.combinations(range(len(sets)), 2) if len(both := sets[a] & sets[b]) >= 2 and 2 * len(both) >= len(sets[a] | sets[b])}
+    rows = spark.createDataFrame([(k, item) for k, one in enumerate(sets) for item in one], "id long, item string")
+    for most in (0, 3, 100):
+        found = [(r.a, r.b) for r in partner_sets(rows, most).collect()]
+        assert len(found) == len(expected) > 50 and set(found) == expected
+
+
 def test_coordinated_accounts_of_the_posts(spark):
     posts = read_named(spark, data_dir("sf0.01"), "posts")
     expected = _coordinated([(r.nick, r.content) for r in posts.select("nick", "content").collect()])
